@@ -7,9 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from sessionflow.functions.funnel import FUNNEL, FunnelSpec
-from sessionflow.operators import curated
+from sessionflow.operators import channels, curated, diagnostics, evaluation, modeling, quality, review
 from sessionflow.session import shared_dir
-from sessionflow.sources.events import DEFAULT_END, DEFAULT_START, scan_events, scan_scores
+from sessionflow.sources.events import DEFAULT_END, DEFAULT_START, WEB_EVENTS_SCHEMA, scan_events, scan_scores
 from sessionflow.sources.store import TableStore
 
 
@@ -23,8 +23,11 @@ class Workload:
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None,
-                 start: str = DEFAULT_START, end: str = DEFAULT_END, funnel: FunnelSpec = FUNNEL):
+                 start: str = DEFAULT_START, end: str = DEFAULT_END, funnel: FunnelSpec = FUNNEL,
+                 min_sessions: int = 100, top_n_issues: int = 3):
         self.spark = spark
+        self.min_sessions = min_sessions
+        self.top_n_issues = top_n_issues
         self.source_dir = source_dir.rstrip("/")
         self.store = store or TableStore(spark, f"{shared_dir(spark)}/tables")
         self.start, self.end = start, end
@@ -40,6 +43,11 @@ class Workload:
     def raw_events(self) -> DataFrame:
         return scan_events(self.spark, self.source("web_events"), self.start, self.end)
 
+    @cached_property
+    def raw_events_all(self) -> DataFrame:
+        """Every raw event row, whatever its shard date."""
+        return self.spark.read.schema(WEB_EVENTS_SCHEMA).parquet(self.source("web_events"))
+
     @cached_property
     def raw_scores(self) -> DataFrame:
         return scan_scores(self.spark, self.source("propensity_scores"))
@@ -99,6 +107,135 @@ class Workload:
         return self.store.write(curated.fact_funnel_weekly(self.sessions, self.funnel_steps),
                                 "fact_funnel_weekly")
 
+    # Funnel diagnostics ----------------------------------------------------
+
+    @cached_property
+    def channel_labels(self) -> DataFrame:
+        """Readable label of every clean channel segment of the sessions."""
+        segs = channels.clean_dimensions(self.sessions.select("channel_segment"), ["channel_segment"])
+        return self.store.write(channels.label_channels(segs, self.channel_rules), "channel_labels")
+
+    @cached_property
+    def funnel_weekly_rates(self) -> DataFrame:
+        return self.store.write(diagnostics.funnel_weekly_rates(self.fact_sessions_weekly, self.fact_funnel_weekly,
+                                                                self.funnel), "funnel_weekly_rates")
+
+    @cached_property
+    def segment_step_metrics_weekly(self) -> DataFrame:
+        base = diagnostics.segment_base_weekly(self.fact_sessions_weekly, self.fact_funnel_weekly,
+                                               funnel=self.funnel)
+        metrics = diagnostics.segment_step_metrics(base, self.funnel_weekly_rates, self.channel_labels,
+                                                   min_sessions=self.min_sessions, funnel=self.funnel)
+        return self.store.write(metrics, "segment_step_metrics_weekly")
+
+    @cached_property
+    def scored_issues(self) -> DataFrame:
+        return diagnostics.score_issues(self.segment_step_metrics_weekly, funnel=self.funnel)
+
+    @cached_property
+    def top_issues_weekly(self) -> DataFrame:
+        return self.store.write(diagnostics.top_issues_weekly(self.scored_issues, self.top_n_issues),
+                                "top_issues_weekly")
+
+    # Scores and models -----------------------------------------------------
+
+    @cached_property
+    def model_table(self) -> DataFrame:
+        rows = modeling.model_table(self.sessions, self.funnel_features, self.items_session, self.session_label,
+                                    self.channel_labels)
+        return self.store.write(rows, "model_table")
+
+    @cached_property
+    def time_split(self) -> DataFrame:
+        return self.store.write(modeling.time_split(self.model_table), "time_split")
+
+    @cached_property
+    def modelling_rows(self) -> DataFrame:
+        """Model table rows with their data split."""
+        return self.model_table.join(self.time_split.select(*curated.K, "data_split"), curated.K, "inner")
+
+    @cached_property
+    def latest_scores(self) -> DataFrame:
+        return self.store.write(evaluation.latest_session_scores(self.raw_scores), "latest_session_scores")
+
+    @cached_property
+    def predictions(self) -> DataFrame:
+        preds = evaluation.evaluation_predictions(self.model_table, self.time_split, self.latest_scores)
+        return self.store.write(preds, "evaluation_predictions")
+
+    @cached_property
+    def model_comparison(self) -> DataFrame:
+        return self.store.write(evaluation.model_comparison(self.predictions), "model_comparison_metrics")
+
+    @cached_property
+    def ranking_cutoffs(self) -> DataFrame:
+        return self.store.write(evaluation.ranking_cutoffs(self.predictions), "ranking_cutoff_metrics")
+
+    @cached_property
+    def session_score_ranks(self) -> DataFrame:
+        return self.store.write(evaluation.session_score_ranks(self.predictions), "session_score_ranks")
+
+    # Review lists ------------------------------------------------------------
+
+    @cached_property
+    def path_labels(self) -> DataFrame:
+        return review.funnel_path_labels(self.model_table, self.funnel)
+
+    @cached_property
+    def pool_members(self) -> DataFrame:
+        return review.review_pool_members(self.session_score_ranks, self.model_table)
+
+    @cached_property
+    def priority_candidates(self) -> DataFrame:
+        cands = review.priority_candidates(self.pool_members, self.latest_scores, self.review_groups,
+                                           self.path_labels)
+        return self.store.write(cands, "combined_priority_candidates")
+
+    @cached_property
+    def review_group_summary(self) -> DataFrame:
+        return review.review_group_summary(self.priority_candidates)
+
+    # Audits ------------------------------------------------------------------
+
+    @cached_property
+    def events_quality(self) -> DataFrame:
+        return self.store.save_record(quality.events_quality(self.events_base), "events_base_quality")
+
+    @cached_property
+    def leakage_validation(self) -> DataFrame:
+        out = quality.leakage_validation(self.events_base, self.sessions, self.items_session, self.funnel_steps,
+                                         self.funnel)
+        return self.store.save_record(out, "pre_purchase_feature_validation")
+
+    @cached_property
+    def duplicate_keys(self) -> DataFrame:
+        from pyspark.sql import functions as F
+        orders_key = F.coalesce(F.col("transaction_id"), F.col("event_timestamp").cast("string"))
+        return (quality.duplicate_keys(self.sessions, curated.K, "sessions")
+                .unionByName(quality.duplicate_keys(self.purchase_orders, [*curated.K, orders_key],
+                                                    "purchase_orders")))
+
+    @cached_property
+    def key_alignment(self) -> DataFrame:
+        out = None
+        for name in ["session_label", "funnel_features", "items_session"]:
+            part = quality.key_alignment(self.sessions, getattr(self, name), name)
+            out = part if out is None else out.unionByName(part)
+        return out
+
+    @cached_property
+    def funnel_reach_totals(self) -> DataFrame:
+        return quality.funnel_reach_totals(self.funnel_features, self.funnel)
+
+    @cached_property
+    def curated_audit(self) -> DataFrame:
+        counts = {"n_sessions": self.sessions, "n_session_label": self.session_label,
+                  "n_funnel_features": self.funnel_features, "n_items_session": self.items_session,
+                  "n_orders": self.purchase_orders}
+        out = quality.curated_audit(counts, self.duplicate_keys, self.key_alignment, self.leakage_validation,
+                                    self.funnel_reach_totals)
+        return self.store.save_record(out, "gold_tables_sanity")
+
     def curated_tables(self) -> dict[str, DataFrame]:
         """All nine curated tables, built in dependency order."""
         return {name: getattr(self, name) for name in CURATED_TABLES}

@@ -33,9 +33,8 @@ class TableStore:
         return self.spark.read.parquet(self.path(name))
 
     def save_record(self, df: DataFrame, name: str) -> DataFrame:
-        """Save a small audit result as JSON lines beside the tables."""
-        df.coalesce(1).write.mode("overwrite").json(self.path(f"audits/{name}"))
-        return df
+        """Save a small audit result under ``audits/`` and return the stored copy."""
+        return self.write(df.coalesce(1), f"audits/{name}")
 
 
 def export_table(df: DataFrame, path: str, fmt: str = "parquet",
