@@ -108,6 +108,10 @@ def split_summary(rows: DataFrame, split: DataFrame) -> DataFrame:
         "n_sessions", "n_purchases", positive_ratio("n_purchases", "n_sessions").alias("purchase_rate"))
 
 
+# Encoded name of an empty category value (attribute names may not be empty).
+EMPTY_LEVEL = "(empty)"
+
+
 @dataclass
 class Preprocessing:
     """Fitted imputation values, scale factors and category levels."""
@@ -120,9 +124,12 @@ class Preprocessing:
     n_levels: dict[str, int] = field(default_factory=dict)
 
     def impute(self, df: DataFrame) -> DataFrame:
+        """Fill missing values; an empty category gets a visible name the encoder accepts."""
         fills = {c: F.coalesce(F.col(c).cast("double"), F.lit(self.medians.get(c)).cast("double"))
                  for c in self.numeric}
-        fills.update({c: F.coalesce(F.col(c), F.lit(self.modes.get(c))) for c in self.categorical})
+        for c in self.categorical:
+            v = F.coalesce(F.col(c), F.lit(self.modes.get(c)))
+            fills[c] = F.when(v == F.lit(""), F.lit(EMPTY_LEVEL)).otherwise(v)
         return df.withColumns(fills)
 
     def scaled(self, df: DataFrame) -> DataFrame:
@@ -146,7 +153,9 @@ def fit_preprocessing(train: DataFrame, numeric: list[str] = NUMERIC,
     pre = Preprocessing(numeric, categorical,
                         medians={c: first[f"m_{c}"] for c in numeric},
                         modes={c: first[f"o_{c}"] for c in categorical})
-    imputed = pre.impute(train)
+    imputed = train.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(pre.medians[c]).cast("double"))
+                                 for c in numeric}).withColumns(
+        {c: F.coalesce(F.col(c), F.lit(pre.modes[c])) for c in categorical})
     second = imputed.agg(
         *[F.stddev_pop(c).alias(f"s_{c}") for c in numeric],
         *[F.count_distinct(c).alias(f"l_{c}") for c in categorical]).first()

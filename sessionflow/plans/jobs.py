@@ -446,3 +446,47 @@ def feature_audit(spark, source_dir) -> DataFrame:
 
 def approx_weekly_distinct_users(spark, source_dir) -> DataFrame:
     return profiling.approx_weekly_distinct_users(_work(spark, source_dir).events_base)
+
+
+# Continuous and incremental maintenance ------------------------------------
+
+def _stream_root(spark, source_dir: str, kind: str) -> str:
+    from sessionflow.session import shared_dir
+    import hashlib
+    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/streams/{kind}-{tag}"
+
+
+def streaming_sessions(spark, source_dir) -> DataFrame:
+    """Maintain the session table from the event file stream; returns the current table."""
+    from sessionflow.streaming.sessions import stream_events
+    m = stream_events(spark, f"{source_dir.rstrip('/')}/web_events.parquet",
+                      _stream_root(spark, source_dir, "sessions"))
+    return m.sessions.current()
+
+
+def streaming_funnel_weekly(spark, source_dir) -> DataFrame:
+    """Maintain the weekly funnel fact from the event file stream; returns the current table."""
+    from sessionflow.streaming.sessions import stream_events
+    m = stream_events(spark, f"{source_dir.rstrip('/')}/web_events.parquet",
+                      _stream_root(spark, source_dir, "funnel"), keep_funnel=True)
+    return m.fact.current().select(*curated.DIMS, "funnel_step", "n_sessions_reaching_step")
+
+
+def incremental_session_upsert(spark, source_dir, shards_per_batch: int = 14) -> DataFrame:
+    """Load the event shards in date batches (newest first) and merge sessions after each batch."""
+    from sessionflow.streaming.sessions import load_shards
+    path = f"{source_dir.rstrip('/')}/web_events.parquet"
+    dates = [r["event_date"] for r in
+             spark.read.parquet(path).select("event_date").distinct().orderBy(F.desc("event_date")).collect()]
+    batches = [dates[i:i + shards_per_batch] for i in range(0, len(dates), shards_per_batch)]
+    m = load_shards(spark, path, _stream_root(spark, source_dir, "shards"), batches)
+    return m.sessions.current()
+
+
+def streaming_score_upsert(spark, source_dir) -> DataFrame:
+    """Maintain the current score per session and model from the score log stream."""
+    from sessionflow.streaming.scores import stream_scores
+    table = stream_scores(spark, f"{source_dir.rstrip('/')}/propensity_scores.parquet",
+                          _stream_root(spark, source_dir, "scores"))
+    return table.current()
