@@ -219,7 +219,7 @@ def fit_logistic(train: DataFrame, pre: Preprocessing, weights: dict[int, float]
                  train.groupBy("y_purchase").agg(F.count(F.lit(1)).alias("n")).collect()}.items())
     lr = LogisticRegression(featuresCol="features", labelCol="y_purchase", weightCol="class_weight",
                             standardization=False, regParam=1.0 / max(total, 1.0), elasticNetParam=0.0,
-                            maxIter=200, tol=1e-8)
+                            maxIter=100, tol=1e-6)
     return Pipeline(stages=[*encoder_stages(pre.numeric, pre.categorical), lr]).fit(data)
 
 
@@ -274,7 +274,7 @@ def fit_sigmoid(scored: DataFrame, score_col: str = "raw_score", label: str = "y
                    F.struct(F.lit(0.0).alias("y"), (F.lit(1.0) - F.col("t")).alias("w"))))))
     data = VectorAssembler(inputCols=["s"], outputCol="features").transform(doubled)
     lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="w", regParam=0.0,
-                            standardization=False, maxIter=200, tol=1e-10).fit(data)
+                            standardization=False, maxIter=100, tol=1e-9).fit(data)
     return SigmoidCalibration(a=-float(lr.coefficients[0]), b=-float(lr.intercept))
 
 

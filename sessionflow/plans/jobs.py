@@ -29,44 +29,44 @@ def _work(spark: SparkSession, source_dir: str, **kw) -> Workload:
 
 def events_base_flatten(spark, source_dir, start="20250801", end="20251231") -> DataFrame:
     """Flatten the event shards of a date range into the events_base table."""
-    return _work(spark, source_dir, start=start, end=end).events_base
+    return _work(spark, source_dir, start=start, end=end, reuse=False).events_base
 
 
 def build_sessions(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).sessions
+    return _work(spark, source_dir, reuse=False).sessions
 
 
 def build_funnel_steps(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).funnel_steps
+    return _work(spark, source_dir, reuse=False).funnel_steps
 
 
 def build_session_label(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).session_label
+    return _work(spark, source_dir, reuse=False).session_label
 
 
 def build_funnel_features(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).funnel_features
+    return _work(spark, source_dir, reuse=False).funnel_features
 
 
 def build_items_session(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).items_session
+    return _work(spark, source_dir, reuse=False).items_session
 
 
 def build_purchase_orders(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).purchase_orders
+    return _work(spark, source_dir, reuse=False).purchase_orders
 
 
 def build_fact_sessions_weekly(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).fact_sessions_weekly
+    return _work(spark, source_dir, reuse=False).fact_sessions_weekly
 
 
 def build_fact_funnel_weekly(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).fact_funnel_weekly
+    return _work(spark, source_dir, reuse=False).fact_funnel_weekly
 
 
 def curated_tables_refresh(spark, source_dir) -> DataFrame:
     """Rebuild all nine curated tables and the three audits; return the table dictionary."""
-    w = _work(spark, source_dir)
+    w = _work(spark, source_dir, reuse=False)
     tables = w.curated_tables()
     w.events_quality
     w.curated_audit
@@ -210,7 +210,7 @@ def split_summary(spark, source_dir) -> DataFrame:
 
 
 def feature_preprocessing_stats(spark, source_dir) -> DataFrame:
-    run = PropensityRun(_work(spark, source_dir))
+    run = PropensityRun.shared(_work(spark, source_dir))
     return run.preprocessing.stats(spark)
 
 
@@ -234,12 +234,13 @@ def fit_boosted_trees(spark, source_dir) -> DataFrame:
 
 
 def score_sessions(spark, source_dir) -> DataFrame:
-    return PropensityRun(_work(spark, source_dir)).session_scores
+    return PropensityRun.shared(_work(spark, source_dir)).session_scores
 
 
 def propensity_model_train_evaluate(spark, source_dir) -> DataFrame:
     """Fit, calibrate, score and evaluate on the held-out weeks; persist models and tables."""
     run = PropensityRun(_work(spark, source_dir))
+    PropensityRun.remember(run)
     comp = run.held_out_metrics
     run.importance
     run.save_models()
@@ -248,7 +249,7 @@ def propensity_model_train_evaluate(spark, source_dir) -> DataFrame:
 
 
 def grouped_feature_importance(spark, source_dir) -> DataFrame:
-    return PropensityRun(_work(spark, source_dir)).importance
+    return PropensityRun.shared(_work(spark, source_dir)).importance
 
 
 def feature_ablation(spark, source_dir) -> DataFrame:
@@ -322,7 +323,7 @@ def _latest_week(w: Workload) -> DataFrame:
 
 def _log_importance(w: Workload) -> DataFrame:
     """Feature-group importance of the freshly fitted boosted model."""
-    return PropensityRun(w).importance
+    return PropensityRun.shared(w).importance
 
 
 def model_evidence_rows(spark, source_dir) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,10 @@ from sessionflow.sources.events import DEFAULT_END, DEFAULT_START, WEB_EVENTS_SC
 from sessionflow.sources.store import TableStore
 
 
+# Stored tables built in this process: (application, store, inputs, table name).
+_BUILT: set[tuple] = set()
+
+
 class Workload:
     """One run over an input folder holding ``web_events``, ``propensity_scores`` and
     the small rule tables, one Parquet data set each.
@@ -24,14 +30,44 @@ class Workload:
 
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None,
                  start: str = DEFAULT_START, end: str = DEFAULT_END, funnel: FunnelSpec = FUNNEL,
-                 min_sessions: int = 100, top_n_issues: int = 3):
+                 min_sessions: int = 100, top_n_issues: int = 3, reuse: bool = True):
         self.spark = spark
         self.min_sessions = min_sessions
         self.top_n_issues = top_n_issues
         self.source_dir = source_dir.rstrip("/")
-        self.store = store or TableStore(spark, f"{shared_dir(spark)}/tables")
         self.start, self.end = start, end
         self.funnel = funnel
+        self.reuse = reuse
+        settings = (self.source_dir, start, end, funnel.steps, min_sessions, top_n_issues)
+        self.tag = hashlib.sha1(repr(settings).encode()).hexdigest()[:16]
+        self.store = store or TableStore(spark, f"{shared_dir(spark)}/tables/{self.tag}")
+        self._inputs = None
+
+    def input_fingerprint(self) -> str:
+        """Names, sizes and modification times of the input files, read through Hadoop."""
+        if self._inputs is None:
+            sc = self.spark.sparkContext
+            jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+            parts = []
+            for name in ("web_events", "propensity_scores", "channel_rules", "action_playbook", "review_groups"):
+                path = jvm.org.apache.hadoop.fs.Path(self.source(name))
+                fs = path.getFileSystem(conf)
+                if not fs.exists(path):
+                    continue
+                for st in fs.listStatus(path):
+                    parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+            self._inputs = hashlib.sha1(repr(sorted(parts)).encode()).hexdigest()
+        return self._inputs
+
+    def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table ``name``: reused when this application already built it from
+        identical inputs and settings, otherwise built, written and recorded."""
+        key = (self.spark.sparkContext.applicationId, self.store.root, self.input_fingerprint(), name)
+        if self.reuse and key in _BUILT:
+            return self.store.read(name)
+        out = self.store.write(build(), name)
+        _BUILT.add(key)
+        return out
 
     def source(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
@@ -68,44 +104,39 @@ class Workload:
 
     @cached_property
     def events_base(self) -> DataFrame:
-        return self.store.write(curated.events_base(self.raw_events), "events_base")
+        return self._stored("events_base", lambda: curated.events_base(self.raw_events))
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return self.store.write(curated.sessions(self.events_base, self.funnel), "sessions")
+        return self._stored("sessions", lambda: curated.sessions(self.events_base, self.funnel))
 
     @cached_property
     def funnel_steps(self) -> DataFrame:
-        return self.store.write(curated.funnel_steps(self.events_base, self.funnel), "funnel_steps")
+        return self._stored("funnel_steps", lambda: curated.funnel_steps(self.events_base, self.funnel))
 
     @cached_property
     def session_label(self) -> DataFrame:
-        return self.store.write(curated.session_label(self.sessions, self.funnel_steps, self.funnel),
-                                "session_label")
+        return self._stored("session_label", lambda: curated.session_label(self.sessions, self.funnel_steps, self.funnel))
 
     @cached_property
     def funnel_features(self) -> DataFrame:
-        return self.store.write(curated.funnel_features(self.events_base, self.sessions, self.funnel),
-                                "funnel_features")
+        return self._stored("funnel_features", lambda: curated.funnel_features(self.events_base, self.sessions, self.funnel))
 
     @cached_property
     def items_session(self) -> DataFrame:
-        return self.store.write(curated.items_session(self.events_base, self.sessions, self.funnel),
-                                "items_session")
+        return self._stored("items_session", lambda: curated.items_session(self.events_base, self.sessions, self.funnel))
 
     @cached_property
     def purchase_orders(self) -> DataFrame:
-        return self.store.write(curated.purchase_orders(self.events_base, self.funnel), "purchase_orders")
+        return self._stored("purchase_orders", lambda: curated.purchase_orders(self.events_base, self.funnel))
 
     @cached_property
     def fact_sessions_weekly(self) -> DataFrame:
-        return self.store.write(curated.fact_sessions_weekly(self.sessions, self.session_label),
-                                "fact_sessions_weekly")
+        return self._stored("fact_sessions_weekly", lambda: curated.fact_sessions_weekly(self.sessions, self.session_label))
 
     @cached_property
     def fact_funnel_weekly(self) -> DataFrame:
-        return self.store.write(curated.fact_funnel_weekly(self.sessions, self.funnel_steps),
-                                "fact_funnel_weekly")
+        return self._stored("fact_funnel_weekly", lambda: curated.fact_funnel_weekly(self.sessions, self.funnel_steps))
 
     # Funnel diagnostics ----------------------------------------------------
 
@@ -113,12 +144,11 @@ class Workload:
     def channel_labels(self) -> DataFrame:
         """Readable label of every clean channel segment of the sessions."""
         segs = channels.clean_dimensions(self.sessions.select("channel_segment"), ["channel_segment"])
-        return self.store.write(channels.label_channels(segs, self.channel_rules), "channel_labels")
+        return self._stored("channel_labels", lambda: channels.label_channels(segs, self.channel_rules))
 
     @cached_property
     def funnel_weekly_rates(self) -> DataFrame:
-        return self.store.write(diagnostics.funnel_weekly_rates(self.fact_sessions_weekly, self.fact_funnel_weekly,
-                                                                self.funnel), "funnel_weekly_rates")
+        return self._stored("funnel_weekly_rates", lambda: diagnostics.funnel_weekly_rates(self.fact_sessions_weekly, self.fact_funnel_weekly, self.funnel))
 
     @cached_property
     def segment_step_metrics_weekly(self) -> DataFrame:
@@ -126,7 +156,7 @@ class Workload:
                                                funnel=self.funnel)
         metrics = diagnostics.segment_step_metrics(base, self.funnel_weekly_rates, self.channel_labels,
                                                    min_sessions=self.min_sessions, funnel=self.funnel)
-        return self.store.write(metrics, "segment_step_metrics_weekly")
+        return self._stored("segment_step_metrics_weekly", lambda: metrics)
 
     @cached_property
     def scored_issues(self) -> DataFrame:
@@ -134,8 +164,7 @@ class Workload:
 
     @cached_property
     def top_issues_weekly(self) -> DataFrame:
-        return self.store.write(diagnostics.top_issues_weekly(self.scored_issues, self.top_n_issues),
-                                "top_issues_weekly")
+        return self._stored("top_issues_weekly", lambda: diagnostics.top_issues_weekly(self.scored_issues, self.top_n_issues))
 
     # Scores and models -----------------------------------------------------
 
@@ -143,11 +172,11 @@ class Workload:
     def model_table(self) -> DataFrame:
         rows = modeling.model_table(self.sessions, self.funnel_features, self.items_session, self.session_label,
                                     self.channel_labels)
-        return self.store.write(rows, "model_table")
+        return self._stored("model_table", lambda: rows)
 
     @cached_property
     def time_split(self) -> DataFrame:
-        return self.store.write(modeling.time_split(self.model_table), "time_split")
+        return self._stored("time_split", lambda: modeling.time_split(self.model_table))
 
     @cached_property
     def modelling_rows(self) -> DataFrame:
@@ -156,24 +185,24 @@ class Workload:
 
     @cached_property
     def latest_scores(self) -> DataFrame:
-        return self.store.write(evaluation.latest_session_scores(self.raw_scores), "latest_session_scores")
+        return self._stored("latest_session_scores", lambda: evaluation.latest_session_scores(self.raw_scores))
 
     @cached_property
     def predictions(self) -> DataFrame:
         preds = evaluation.evaluation_predictions(self.model_table, self.time_split, self.latest_scores)
-        return self.store.write(preds, "evaluation_predictions")
+        return self._stored("evaluation_predictions", lambda: preds)
 
     @cached_property
     def model_comparison(self) -> DataFrame:
-        return self.store.write(evaluation.model_comparison(self.predictions), "model_comparison_metrics")
+        return self._stored("model_comparison_metrics", lambda: evaluation.model_comparison(self.predictions))
 
     @cached_property
     def ranking_cutoffs(self) -> DataFrame:
-        return self.store.write(evaluation.ranking_cutoffs(self.predictions), "ranking_cutoff_metrics")
+        return self._stored("ranking_cutoff_metrics", lambda: evaluation.ranking_cutoffs(self.predictions))
 
     @cached_property
     def session_score_ranks(self) -> DataFrame:
-        return self.store.write(evaluation.session_score_ranks(self.predictions), "session_score_ranks")
+        return self._stored("session_score_ranks", lambda: evaluation.session_score_ranks(self.predictions))
 
     # Review lists ------------------------------------------------------------
 
@@ -189,7 +218,7 @@ class Workload:
     def priority_candidates(self) -> DataFrame:
         cands = review.priority_candidates(self.pool_members, self.latest_scores, self.review_groups,
                                            self.path_labels)
-        return self.store.write(cands, "combined_priority_candidates")
+        return self._stored("combined_priority_candidates", lambda: cands)
 
     @cached_property
     def review_group_summary(self) -> DataFrame:
