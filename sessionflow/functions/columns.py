@@ -87,10 +87,19 @@ def capped_rate(num: str | Column, den: str | Column) -> Column:
     return F.when(r.isNotNull(), F.least(r, F.lit(1.0)))
 
 
+def param_entry(key: str, params: str = "event_params") -> Column:
+    """First element of ``params`` whose key is ``key``, else NULL.
+
+    ``array_position`` over the key array is a compiled expression, so the
+    lookup stays in generated code instead of running a lambda per element.
+    """
+    pos = F.array_position(F.col(f"{params}.key"), F.lit(key))
+    return F.get(F.col(params), (pos - 1).cast("int"))
+
+
 def param(key: str, slot: str) -> Column:
     """Value slot of the first ``event_params`` element with ``key``, else NULL."""
-    entry = F.get(F.filter(F.col("event_params"), lambda p: p["key"] == F.lit(key)), 0)
-    return entry["value"][slot]
+    return param_entry(key)["value"][slot]
 
 
 def earliest(value: str | Column, order: str | Column = "event_timestamp") -> Column:

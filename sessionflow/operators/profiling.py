@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions.columns import WHITESPACE, utc_date, week_start
+from sessionflow.functions.columns import WHITESPACE, param_entry, utc_date, week_start
 
 # Parameter keys the models and the reports read.
 MODELLING_KEYS = ["ga_session_id", "ga_session_number", "session_engaged", "engagement_time_msec",
@@ -72,7 +72,7 @@ def param_key_availability(raw: DataFrame, modelling=MODELLING_KEYS, reporting=R
 def param_coverage(raw: DataFrame, keys: list[str]) -> DataFrame:
     """Per key: rows, rows with the key and rows where it yields a value."""
     def entry(k):
-        return F.get(F.filter("event_params", lambda p: p["key"] == F.lit(k)), 0)
+        return param_entry(k)
 
     def value(k):
         v = entry(k)["value"]
