@@ -170,3 +170,56 @@ SELECT data_split, model, score AS threshold, CAST(cum_n AS BIGINT) AS n_selecte
 FROM cum
 UNION ALL
 SELECT DISTINCT data_split, model, CAST(NULL AS DOUBLE), CAST(0 AS BIGINT), CAST(0 AS BIGINT), 1.0, 0.0 FROM preds""")
+
+_RANKED_CTE = _PREDICTIONS_CTE + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY data_split, model ORDER BY score DESC, user_pseudo_id, ga_session_id) AS rn,
+         sum(y_purchase) OVER (PARTITION BY data_split, model ORDER BY score DESC, user_pseudo_id, ga_session_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS hits
+  FROM preds
+),
+groups AS (SELECT data_split, model, count(*) AS n_obs, sum(y_purchase) AS n_positive FROM preds GROUP BY ALL),
+spec AS (
+  SELECT * FROM (VALUES ('top_1pct', 'share', CAST(0.01 AS DOUBLE)), ('top_2pct', 'share', CAST(0.02 AS DOUBLE)),
+                        ('top_5pct', 'share', CAST(0.05 AS DOUBLE)), ('top_100', 'count', CAST(100 AS DOUBLE)),
+                        ('top_250', 'count', CAST(250 AS DOUBLE))) t(cutoff_label, cutoff_type, cutoff_value)
+),
+cut AS (
+  SELECT g.*, s.*, CAST(CASE WHEN cutoff_type = 'share' THEN greatest(1, ceil(n_obs * cutoff_value))
+                            ELSE least(n_obs, cutoff_value) END AS BIGINT) AS k_n
+  FROM groups g CROSS JOIN spec s
+),
+cut_metrics AS (
+  SELECT c.data_split AS split, c.data_split, c.model, c.cutoff_label, c.cutoff_type, c.cutoff_value,
+         CAST(c.n_obs AS BIGINT) AS n_obs, CAST(c.n_positive AS BIGINT) AS n_positive,
+         c.n_positive / c.n_obs AS prevalence, c.k_n, CAST(r.hits AS BIGINT) AS positives_captured_n,
+         r.hits / c.k_n AS precision_at_k,
+         CASE WHEN c.n_positive > 0 THEN r.hits / c.n_positive END AS recall_at_k,
+         CASE WHEN c.n_positive > 0 THEN (r.hits / c.k_n) / (c.n_positive / c.n_obs) END AS lift_at_k,
+         CASE c.model WHEN 'logistic_baseline' THEN 'Logistic regression baseline'
+                      WHEN 'boosted_raw' THEN 'Boosted trees raw score'
+                      WHEN 'boosted_calibrated' THEN 'Boosted trees calibrated likelihood'
+                      ELSE c.model END AS model_display_name
+  FROM cut c LEFT JOIN ranked r ON c.data_split = r.data_split AND c.model = r.model AND r.rn = c.k_n
+)"""
+
+RANKING_CUTOFF_METRICS_SQL = _with(_RANKED_CTE, "SELECT * FROM cut_metrics")
+
+MODEL_COMPARISON_METRICS_SQL = _with(_RANKED_CTE + """,
+ap AS (SELECT data_split, model,
+              CASE WHEN max(n_positive) > 0 THEN sum(pos * (cum_pos / cum_n)) / max(n_positive) END AS pr_auc
+       FROM cum GROUP BY ALL),
+roc AS (SELECT data_split, model,
+               CASE WHEN max(n_positive) > 0 AND max(n_obs) > max(n_positive) THEN
+                 sum(pos * ((n_obs - n_positive - (cum_n - cum_pos)) + (n - pos) / 2.0))
+                   / (max(n_positive) * (max(n_obs) - max(n_positive))) END AS roc_auc
+        FROM cum GROUP BY ALL),
+brier AS (SELECT data_split, model, avg((score - y_purchase) * (score - y_purchase)) AS brier_score
+          FROM preds GROUP BY ALL)""", """
+SELECT m.split, m.data_split, m.model, m.n_obs, m.n_positive, m.prevalence, ap.pr_auc, roc.roc_auc, brier.brier_score,
+       CAST(0.05 AS DOUBLE) AS top_frac, m.k_n, m.precision_at_k, m.recall_at_k, m.lift_at_k, m.model_display_name
+FROM cut_metrics m
+JOIN ap ON m.data_split = ap.data_split AND m.model = ap.model
+JOIN roc ON m.data_split = roc.data_split AND m.model = roc.model
+JOIN brier ON m.data_split = brier.data_split AND m.model = brier.model
+WHERE m.cutoff_label = 'top_5pct'""")

@@ -15,6 +15,8 @@ CASES = [
     ("duplicate_keys", R.DUPLICATE_KEYS_SQL), ("reconcile_facts", R.RECONCILE_FACTS_SQL),
     ("evaluation_predictions", R.EVALUATION_PREDICTIONS_SQL), ("brier_score", R.BRIER_SCORE_SQL),
     ("average_precision", R.AVERAGE_PRECISION_SQL), ("roc_auc", R.ROC_AUC_SQL), ("pr_curve", R.PR_CURVE_SQL),
+    ("ranking_cutoff_metrics", R.RANKING_CUTOFF_METRICS_SQL),
+    ("model_comparison_metrics", R.MODEL_COMPARISON_METRICS_SQL),
 ]
 
 
