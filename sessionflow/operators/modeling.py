@@ -2,7 +2,7 @@
 class-balanced logistic and boosted-tree fits, sigmoid calibration and importances.
 
 Only fitted parameters (medians, scales, category levels, coefficients,
-trees) reach the driver; every pass over sessions is a distributed job.
+trees) reach the Spark driver; every pass over sessions is a distributed job.
 """
 
 from __future__ import annotations
