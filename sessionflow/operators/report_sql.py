@@ -223,3 +223,24 @@ JOIN ap ON m.data_split = ap.data_split AND m.model = ap.model
 JOIN roc ON m.data_split = roc.data_split AND m.model = roc.model
 JOIN brier ON m.data_split = brier.data_split AND m.model = brier.model
 WHERE m.cutoff_label = 'top_5pct'""")
+
+TIME_SPLIT_SQL = _with(_PREDICTIONS_CTE, """
+SELECT m.user_pseudo_id, m.ga_session_id, m.week_start_date,
+       CASE WHEN w.r = 1 THEN 'test' WHEN w.r = 2 THEN 'validation' ELSE 'train' END AS data_split
+FROM model_rows m LEFT JOIN weeks w ON m.week_start_date = w.week_start_date
+WHERE (SELECT max(n_weeks) FROM weeks) >= 3""")
+
+NON_MONOTONIC_SESSIONS_SQL = _with(_PREDICTIONS_CTE, """
+SELECT f.user_pseudo_id, f.ga_session_id,
+       CAST(CASE WHEN (f.reached_add_to_cart = 1 AND f.reached_view_item = 0)
+                   OR (f.reached_begin_checkout = 1 AND f.reached_add_to_cart = 0)
+                   OR (f.reached_add_shipping_info = 1 AND f.reached_begin_checkout = 0)
+                   OR (f.reached_add_payment_info = 1 AND f.reached_add_shipping_info = 0)
+                 THEN 0 ELSE 1 END AS BIGINT) AS is_monotonic_funnel_path
+FROM model_rows m JOIN funnel_features f ON m.user_pseudo_id = f.user_pseudo_id AND m.ga_session_id = f.ga_session_id""")
+
+FUNNEL_MONOTONICITY_SQL = "WITH rates AS (" + FUNNEL_WEEKLY_RATES_SQL + ")\n" + "\nUNION ALL\n".join(
+    f"SELECT '{a}' AS step_from, '{b}' AS step_to, count(*) AS n_rows_checked, "
+    f"count(*) FILTER (WHERE coalesce({b}, 0) > coalesce({a}, 0)) AS n_violations, "
+    f"count(*) FILTER (WHERE coalesce({b}, 0) > coalesce({a}, 0)) = 0 AS monotonic FROM rates"
+    for a, b in _PAIRS)

@@ -17,6 +17,8 @@ CASES = [
     ("average_precision", R.AVERAGE_PRECISION_SQL), ("roc_auc", R.ROC_AUC_SQL), ("pr_curve", R.PR_CURVE_SQL),
     ("ranking_cutoff_metrics", R.RANKING_CUTOFF_METRICS_SQL),
     ("model_comparison_metrics", R.MODEL_COMPARISON_METRICS_SQL),
+    ("time_split", R.TIME_SPLIT_SQL), ("non_monotonic_sessions", R.NON_MONOTONIC_SESSIONS_SQL),
+    ("funnel_monotonicity", R.FUNNEL_MONOTONICITY_SQL),
 ]
 
 
