@@ -128,3 +128,12 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         total[:part.size] += part * short
     whole = (left >= size) | ((np.arange(hashes.size) == first[owner]) & (counts[owner] < size))
     return mix(total[whole]), owner[whole]
+
+
+def byte_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes from every position on; positions near the end have none."""
+    up, down = powers(data.size)
+    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+    sums = np.zeros(data.size + 1, np.uint64)
+    np.cumsum(values[data] * up[:data.size], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * down[:data.size - size + 1])
