@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionflow.llm.staging import Staging
+
 BUCKETS = 1 << 14
 #: Trusted documents that the target multinomial is fitted on, at most; corpus counts use every document.
 TRUSTED_SAMPLE = 20_000
@@ -99,8 +101,10 @@ def trusted_sample(labels: DataFrame) -> DataFrame:
     return good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_SAMPLE)
 
 
-def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """Measures, ``base_failed``, ``llr`` and ``kept`` for every document.
+def judge(docs: DataFrame, trusted: DataFrame, stage: Staging) -> DataFrame:
+    """Measures, ``base_failed``, ``llr`` and ``kept`` for every document, as a stored table.
+
+    A filter on the verdict then reads it, instead of repeating the measures inside the condition.
 
     Fails on the surface: under 10 words, or more than a fifth of them in repeated windows.
     """
@@ -112,10 +116,11 @@ def judge(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ratio = lambda h, i: F.get(ratios, _single(h)) + F.coalesce(F.get(ratios, _pair(h, F.get("hashes", i + 1))), F.lit(0.0))
     total = F.aggregate(F.transform("hashes", ratio), F.lit(0.0), lambda a, b: a + b)
     scored = measured.withColumn("llr", F.when(F.col("n_words") > 0, total / (2 * F.col("n_words") - 1)).otherwise(0.0))
-    return scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-                         (~failed & (F.col("llr") >= THRESHOLD)).alias("kept"), "llr")
+    return stage.write(scored.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+                         (~failed & (F.col("llr") >= THRESHOLD)).alias("kept"), "llr"), "verdicts")
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every document against those labelled good."""
-    return judge(spark.read.parquet(f"{sf_dir}/documents.parquet"), trusted_sample(spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    return judge(spark.read.parquet(f"{sf_dir}/documents.parquet"), trusted_sample(spark.read.parquet(f"{sf_dir}/labels.parquet")),
+                 Staging(spark, "quality"))

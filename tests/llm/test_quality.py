@@ -1,6 +1,7 @@
 from collections import Counter
 
 from sessionflow.llm.quality import judge
+from sessionflow.llm.staging import Staging
 from tests.llm.corpus import WORD, documents, rows
 
 
@@ -16,7 +17,7 @@ def test_measures_and_verdicts(spark):
     junk = "\n".join(["zz | qq ## %%"] * 3 + [" ".join(f"x{i}|" for i in range(40)), "a\tb\x0bc\rd", "\t"])
     data = [*rows(), (5001, junk, None, None, None), (5002, " ".join(f"|{i}*" for i in range(300)), None, None, None)]
     trusted = spark.createDataFrame([(r[0],) for r in rows() if r[0] % 2], "doc_id bigint")
-    got = {r.doc_id: r for r in judge(documents(spark, data), trusted).collect()}
+    got = {r.doc_id: r for r in judge(documents(spark, data), trusted, Staging(spark, "quality")).collect()}
     assert len(got) == len(data)
     for doc_id, text, *_ in data:
         r = got[doc_id]
@@ -29,5 +30,5 @@ def test_measures_and_verdicts(spark):
 
 def test_nothing_trusted_and_no_documents(spark):
     none = spark.createDataFrame([], "doc_id bigint")
-    assert all(r.kept != r.base_failed for r in judge(documents(spark), none).collect())
-    assert judge(documents(spark, []), none).count() == 0
+    assert all(r.kept != r.base_failed for r in judge(documents(spark), none, Staging(spark, "quality")).collect())
+    assert judge(documents(spark, []), none, Staging(spark, "quality")).count() == 0
