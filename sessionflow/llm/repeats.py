@@ -27,7 +27,7 @@ from sessionflow.llm.staging import Staging
 from sessionflow.llm.words import byte_hashes, slices, text_buffers
 
 _INNER = 96
-_PIECES = 256      # different pieces of one hash that are sorted in one task
+_PIECES = 1500     # different pieces of one hash that still fit one sort
 _CHUNK = 1 << 20   # bytes sorted together
 _PLACES = 24       # low bits that hold a position while minima are found
 _SPANS = "array<struct<start: int, end: int>>"
@@ -175,8 +175,12 @@ def _counted_pieces(pieces: DataFrame, length: int) -> DataFrame:
     again = windows.groupBy("hash").agg(F.sum("copies").alias("n"), F.min(place).alias("least")).filter("n > 1")
     found = (windows.join(again, "hash").groupBy("inner", "sign")
              .agg(F.collect_list("at").alias("anywhere"), F.collect_list(F.when(F.col("least") < place, F.col("at"))).alias("earlier")))
-    single = lambda c: F.transform(c, lambda x: F.struct(x.alias("start"), (x + 1).alias("end")))
-    return found.select("inner", "sign", single("anywhere").alias("anywhere"), single("earlier").alias("earlier"))
+
+    def spans(c):  # neighbouring windows as one span: where runs start, zipped with where they end
+        edge = lambda step: F.filter(F.sort_array(c), lambda x: ~F.array_contains(c, x + step))
+        return F.zip_with(edge(-1), edge(1), lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))
+
+    return found.select("inner", "sign", spans("anywhere").alias("anywhere"), spans("earlier").alias("earlier"))
 
 
 def remove_repeats(docs: DataFrame, stage: Staging, length: int = 400, keep_first: bool = True) -> DataFrame:
