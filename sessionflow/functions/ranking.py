@@ -4,16 +4,22 @@ A window ``partitionBy(group).orderBy(score)`` sends an entire group (for
 example a whole data split) to one task. Instead the rows are range
 partitioned on (group, order) into chunks of bounded size; each chunk keeps
 its own running sums, the chunk totals form a small table whose prefix sums
-give each chunk's offset, and the offsets are broadcast back. Range
+give each chunk's offset, and the offsets are broadcast back. The chunks are
+written once and read for both uses: planned twice, they could get different
+boundaries, and rows would be lost between them. Range
 boundaries only affect balance, so the result is exact, and a key that
 breaks ties splits even a large block of equal scores across chunks.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.session import shared_dir
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -32,6 +38,9 @@ def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[Column
     mid = F.monotonically_increasing_id()
     # Row id = (partition << 33) + position in the sorted partition.
     chunks = chunks.withColumns({"_chunk": F.shiftright(mid, 33), "_idx": mid.bitwiseAND(F.lit(_LOW_BITS))})
+    path = f"{shared_dir(df.sparkSession)}/chunks/{uuid.uuid4().hex}"
+    chunks.write.parquet(path)
+    chunks = df.sparkSession.read.schema(chunks.schema).parquet(path)
     local = (Window.partitionBy(*group_cols, "_chunk").orderBy("_idx")
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     with_local = chunks.withColumns({f"_l{v}": F.sum(v).over(local) for v in vals})

@@ -93,66 +93,63 @@ def mark_pre_conversion(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataF
     return marked.withColumn("is_model_event", pre)
 
 
+def session_activity(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
+    """Pre-purchase behaviour per session; sessions that open with their purchase have none.
+
+    Events are rolled up per event name first. Distinct names are then a plain
+    count, and a busy session reaches the last step as a few rows.
+    """
+    names = (mark_pre_conversion(events, funnel).where("is_model_event").groupBy(*K, "event_name")
+             .agg(F.count("*").alias("n"), F.min("event_timestamp").alias("low"), F.max("event_timestamp").alias("high"),
+                  F.sum("engagement_time_msec").alias("msec"), F.max("session_engaged_flag").alias("engaged")))
+    return names.groupBy(*K).agg(F.sum("n").alias("n_events"), F.count("*").alias("n_distinct_event_names"),
+                                 F.min("low").alias("low"), F.max("high").alias("high"),
+                                 F.sum("msec").alias("msec"), F.greatest(F.max("engaged"), F.lit(0)).alias("engaged"))
+
+
+# Where each context column comes from: the first source with a value in any event wins.
+_CONTEXT = {
+    "ga_session_number": ["ga_session_number"],
+    **{c: [c] for c in ("device_category", "device_os", "device_browser", "geo_country", "geo_region", "geo_city")},
+    "channel_source": ["ep_source", "traffic_source_source"],
+    "channel_medium": ["ep_medium", "traffic_source_medium"],
+    "channel_campaign": ["ep_campaign", "traffic_source_name"],
+    "channel_term": ["ep_term"],
+}
+_DEFAULTED = ("device_category", "geo_country", "channel_source", "channel_medium", "channel_campaign")
+
+
+def session_context(events: DataFrame) -> DataFrame:
+    """First event time and earliest known device, place and channel of every session."""
+    def known(column: str, sources: list[str]):
+        values = [earliest(non_blank(s) if column.startswith("channel_") else s) for s in sources]
+        return F.coalesce(*values, *([F.lit(NOT_SET)] if column in _DEFAULTED else []))
+
+    return (events.where(F.col("ga_session_id").isNotNull()).groupBy(*K)
+            .agg(F.min("event_timestamp").alias("opened"), *[known(c, s).alias(c) for c, s in _CONTEXT.items()]))
+
+
 def sessions(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
-    """One row per session: pre-purchase behaviour, attribution, date and week."""
-    marked = mark_pre_conversion(events, funnel)
-    pre = F.col("is_model_event")
-    ts = F.col("event_timestamp")
-    rolled = marked.groupBy(*K).agg(
-        earliest("ga_session_number").alias("ga_session_number"),
-        F.min(ts).alias("full_start_ts"),
-        F.min(F.when(pre, ts)).alias("feature_start_ts"),
-        F.max(F.when(pre, ts)).alias("feature_end_ts"),
-        F.count_if(pre).alias("n_events"),
-        F.count_distinct(F.when(pre, F.col("event_name"))).alias("n_distinct_event_names"),
-        F.sum(F.when(pre, F.coalesce("engagement_time_msec", F.lit(0))).otherwise(0))
-        .alias("engagement_time_msec_sum"),
-        F.max(F.when(pre, F.coalesce("session_engaged_flag", F.lit(0))).otherwise(0))
-        .alias("session_engaged_flag_max"),
-        *[earliest(c).alias(c) for c in
-          ["device_category", "device_os", "device_browser", "geo_country", "geo_region", "geo_city"]],
-        F.coalesce(earliest(non_blank("ep_source")), earliest(non_blank("traffic_source_source")))
-        .alias("src"),
-        F.coalesce(earliest(non_blank("ep_medium")), earliest(non_blank("traffic_source_medium")))
-        .alias("med"),
-        F.coalesce(earliest(non_blank("ep_campaign")), earliest(non_blank("traffic_source_name")))
-        .alias("camp"),
-        earliest(non_blank("ep_term")).alias("channel_term"),
-    )
-    start = F.coalesce("feature_start_ts", "full_start_ts")
-    end = F.coalesce("feature_end_ts", "feature_start_ts", "full_start_ts")
-    source = F.coalesce("src", F.lit(NOT_SET))
-    medium = F.coalesce("med", F.lit(NOT_SET))
-    day = utc_date("full_start_ts")
-    return rolled.select(
-        *K,
-        F.concat("user_pseudo_id", F.lit("-"), F.col("ga_session_id").cast("string")).alias("user_session_key"),
-        "ga_session_number",
-        start.alias("session_start_ts"),
-        end.alias("session_end_ts"),
-        micros_to_ts(start).alias("session_start_time"),
-        micros_to_ts(end).alias("session_end_time"),
-        day.alias("session_date"),
-        week_start(day).alias("week_start_date"),
-        F.when(F.col("feature_start_ts").isNull(), F.lit(0.0))
-        .otherwise((F.col("feature_end_ts") - F.col("feature_start_ts")) / F.lit(MICROS_PER_SECOND))
-        .alias("session_duration_seconds"),
-        "n_events",
-        "n_distinct_event_names",
-        "engagement_time_msec_sum",
-        "session_engaged_flag_max",
-        F.coalesce("device_category", F.lit(NOT_SET)).alias("device_category"),
-        "device_os",
-        "device_browser",
-        F.coalesce("geo_country", F.lit(NOT_SET)).alias("geo_country"),
-        "geo_region",
-        "geo_city",
-        source.alias("channel_source"),
-        medium.alias("channel_medium"),
-        F.coalesce("camp", F.lit(NOT_SET)).alias("channel_campaign"),
-        F.concat(source, F.lit(" / "), medium).alias("channel_segment"),
-        "channel_term",
-    )
+    """One row per session: its context joined with its pre-purchase behaviour."""
+    activity = session_activity(events, funnel).withColumnsRenamed({k: f"_{k}" for k in K})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in K]
+    start, end = F.coalesce("low", "opened"), F.coalesce("high", "opened")
+    day = utc_date("opened")
+    columns = {
+        "user_session_key": F.concat("user_pseudo_id", F.lit("-"), F.col("ga_session_id").cast("string")),
+        "ga_session_number": F.col("ga_session_number"),
+        "session_start_ts": start, "session_end_ts": end,
+        "session_start_time": micros_to_ts(start), "session_end_time": micros_to_ts(end),
+        "session_date": day, "week_start_date": week_start(day),
+        "session_duration_seconds": (end - start) / F.lit(MICROS_PER_SECOND),
+        **{name: F.coalesce(value, F.lit(0)).cast("bigint") for name, value in (
+            ("n_events", "n_events"), ("n_distinct_event_names", "n_distinct_event_names"),
+            ("engagement_time_msec_sum", "msec"), ("session_engaged_flag_max", "engaged"))},
+        **{c: F.col(c) for c in _CONTEXT if c not in ("ga_session_number", "channel_term")},
+        "channel_segment": F.concat("channel_source", F.lit(" / "), "channel_medium"),
+        "channel_term": F.col("channel_term"),
+    }
+    return session_context(events).join(activity, same, "left").select(*K, *[v.alias(c) for c, v in columns.items()])
 
 
 def funnel_steps(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sessionflow.functions.ranking import running_totals
 from sessionflow.functions.columns import SESSION_KEY, clean_label, positive_ratio
 from sessionflow.functions.funnel import FUNNEL
 
@@ -144,15 +145,38 @@ class Preprocessing:
             rows, "feature string, kind string, impute_number double, scale double, impute_text string, n_levels bigint")
 
 
+def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """Median of each numeric column, nulls left out.
+
+    Values are counted first and the counts added up in order across chunks, so no task holds a column.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
+    counts = df.select(F.inline(pairs)).where("value is not null").groupBy("feature", "value").agg(F.count("*").alias("n"))
+    upto = running_totals(counts, ["feature"], ["value"], {"upto": "n"})
+    total = counts.groupBy("feature").agg(F.sum("n").alias("total"))
+    # The lower and upper middle values; they coincide for an odd count.
+    middle = [F.floor((F.col("total") + k) / 2) for k in (1, 2)]
+    holds = [(F.col("upto") >= m) & (F.col("upto") - F.col("n") < m) for m in middle]
+    found = (upto.join(total, "feature").groupBy("feature")
+             .agg(*[F.max(F.when(h, F.col("value"))).alias(f"v{i}") for i, h in enumerate(holds)]).collect())
+    return dict.fromkeys(columns) | {r.feature: (r.v0 + r.v1) / 2 for r in found}
+
+
+def exact_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
+    """Most frequent value of each text column, nulls left out; ties go to the smallest."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in columns])
+    counts = df.select(F.inline(pairs)).where("value is not null").groupBy("feature", "value").agg(F.count("*").alias("n"))
+    found = counts.groupBy("feature").agg(F.min(F.struct((-F.col("n")).alias("n"), "value")).alias("top")).collect()
+    return dict.fromkeys(columns) | {r.feature: r.top.value for r in found}
+
+
 def fit_preprocessing(train: DataFrame, numeric: list[str] = NUMERIC,
                       categorical: list[str] = CATEGORICAL) -> Preprocessing:
     """Medians and modes, then population deviations and level counts after imputing, on train rows."""
-    first = train.agg(
-        *[F.median(F.col(c).cast("double")).alias(f"m_{c}") for c in numeric],
-        *[F.mode(c, True).alias(f"o_{c}") for c in categorical]).first()
+    first = {**exact_medians(train, numeric), **exact_modes(train, categorical)}
     pre = Preprocessing(numeric, categorical,
-                        medians={c: first[f"m_{c}"] for c in numeric},
-                        modes={c: first[f"o_{c}"] for c in categorical})
+                        medians={c: first[c] for c in numeric},
+                        modes={c: first[c] for c in categorical})
     imputed = train.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(pre.medians[c]).cast("double"))
                                  for c in numeric}).withColumns(
         {c: F.coalesce(F.col(c), F.lit(pre.modes[c])) for c in categorical})
@@ -236,7 +260,9 @@ def fit_boosted(train: DataFrame, validation: DataFrame, pre: Preprocessing, wei
                         subsamplingRate=settings.subsampling_rate,
                         featureSubsetStrategy=settings.feature_subset,
                         validationTol=settings.validation_tol, seed=settings.seed)
-    return Pipeline(stages=[*encoder_stages(pre.numeric, pre.categorical), gbt]).fit(rows)
+    # Levels and their order come from the training rows alone; the validation week only stops the trees.
+    encoder = Pipeline(stages=encoder_stages(pre.numeric, pre.categorical)).fit(pre.impute(train))
+    return PipelineModel(stages=[*encoder.stages, gbt.fit(encoder.transform(rows))])
 
 
 def positive_probability(model: PipelineModel, df: DataFrame, name: str) -> DataFrame:

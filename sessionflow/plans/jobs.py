@@ -4,7 +4,8 @@ The input folder holds one Parquet data set per table (``web_events``,
 ``propensity_scores``, ``channel_rules``, ``action_playbook``,
 ``review_groups``). Tables a job writes go to the shared folder named by
 ``spark.checkpoint.dir``. Every job returns a DataFrame; report jobs return
-the stored table.
+the stored table. Settings such as ``start`` and ``end`` (shard dates,
+``yyyyMMdd``) go to :class:`Workload`.
 """
 
 from __future__ import annotations
@@ -32,41 +33,41 @@ def events_base_flatten(spark, source_dir, start="20250801", end="20251231") ->
     return _work(spark, source_dir, start=start, end=end, reuse=False).events_base
 
 
-def build_sessions(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir, reuse=False).sessions
+def build_sessions(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, reuse=False, **settings).sessions
 
 
-def build_funnel_steps(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir, reuse=False).funnel_steps
+def build_funnel_steps(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, reuse=False, **settings).funnel_steps
 
 
-def build_session_label(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir, reuse=False).session_label
+def build_session_label(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, reuse=False, **settings).session_label
 
 
-def build_funnel_features(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir, reuse=False).funnel_features
+def build_funnel_features(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, reuse=False, **settings).funnel_features
 
 
-def build_items_session(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir, reuse=False).items_session
+def build_items_session(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, reuse=False, **settings).items_session
 
 
-def build_purchase_orders(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir, reuse=False).purchase_orders
+def build_purchase_orders(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, reuse=False, **settings).purchase_orders
 
 
-def build_fact_sessions_weekly(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir, reuse=False).fact_sessions_weekly
+def build_fact_sessions_weekly(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, reuse=False, **settings).fact_sessions_weekly
 
 
-def build_fact_funnel_weekly(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir, reuse=False).fact_funnel_weekly
+def build_fact_funnel_weekly(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, reuse=False, **settings).fact_funnel_weekly
 
 
-def curated_tables_refresh(spark, source_dir) -> DataFrame:
+def curated_tables_refresh(spark, source_dir, **settings) -> DataFrame:
     """Rebuild all nine curated tables and the three audits; return the table dictionary."""
-    w = _work(spark, source_dir, reuse=False)
+    w = _work(spark, source_dir, reuse=False, **settings)
     tables = w.curated_tables()
     w.events_quality
     w.curated_audit
@@ -75,8 +76,8 @@ def curated_tables_refresh(spark, source_dir) -> DataFrame:
 
 # Funnel diagnostics and issues ---------------------------------------------
 
-def funnel_weekly_rates(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).funnel_weekly_rates
+def funnel_weekly_rates(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).funnel_weekly_rates
 
 
 def segment_step_metrics_weekly(spark, source_dir, min_sessions=100) -> DataFrame:
@@ -95,12 +96,12 @@ def top_issues_weekly(spark, source_dir, min_sessions=100, n=3) -> DataFrame:
     return _work(spark, source_dir, min_sessions=min_sessions, top_n_issues=n).top_issues_weekly
 
 
-def clean_dimensions(spark, source_dir) -> DataFrame:
-    return channels.clean_dimensions(_work(spark, source_dir).fact_sessions_weekly)
+def clean_dimensions(spark, source_dir, **settings) -> DataFrame:
+    return channels.clean_dimensions(_work(spark, source_dir, **settings).fact_sessions_weekly)
 
 
-def label_channels(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).channel_labels
+def label_channels(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).channel_labels
 
 
 def rollup_sessions(spark, source_dir, by=("week_start_date", "device_category")) -> DataFrame:
@@ -113,8 +114,8 @@ def pivot_funnel_steps(spark, source_dir, by=("week_start_date", "geo_country"))
     return diagnostics.pivot_funnel(channels.clean_dimensions(w.fact_funnel_weekly), list(by), w.funnel)
 
 
-def funnel_reach_share(spark, source_dir) -> DataFrame:
-    return diagnostics.funnel_reach_share(_work(spark, source_dir).funnel_weekly_rates)
+def funnel_reach_share(spark, source_dir, **settings) -> DataFrame:
+    return diagnostics.funnel_reach_share(_work(spark, source_dir, **settings).funnel_weekly_rates)
 
 
 def largest_segments(spark, source_dir, n=8) -> DataFrame:
@@ -122,8 +123,8 @@ def largest_segments(spark, source_dir, n=8) -> DataFrame:
     return diagnostics.largest_segments(w.fact_sessions_weekly, w.channel_labels, n)
 
 
-def device_transition_rates(spark, source_dir) -> DataFrame:
-    return diagnostics.segment_transition_rates(_work(spark, source_dir).segment_step_metrics_weekly)
+def device_transition_rates(spark, source_dir, **settings) -> DataFrame:
+    return diagnostics.segment_transition_rates(_work(spark, source_dir, **settings).segment_step_metrics_weekly)
 
 
 def largest_losses(spark, source_dir, n=10, min_sessions=100) -> DataFrame:
@@ -131,62 +132,62 @@ def largest_losses(spark, source_dir, n=10, min_sessions=100) -> DataFrame:
                                       .segment_step_metrics_weekly, n)
 
 
-def channel_label_volume(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def channel_label_volume(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return diagnostics.channel_label_volume(w.sessions, w.channel_labels)
 
 
-def noisy_label_audit(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def noisy_label_audit(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return diagnostics.noisy_label_audit({"segment_step_metrics_weekly": w.segment_step_metrics_weekly,
                                           "top_issues_weekly": w.top_issues_weekly})
 
 
 # Scores and evaluation -----------------------------------------------------
 
-def latest_session_scores(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).latest_scores
+def latest_session_scores(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).latest_scores
 
 
-def evaluation_predictions(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).predictions
+def evaluation_predictions(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).predictions
 
 
-def average_precision(spark, source_dir) -> DataFrame:
-    return evaluation.average_precision(_work(spark, source_dir).predictions)
+def average_precision(spark, source_dir, **settings) -> DataFrame:
+    return evaluation.average_precision(_work(spark, source_dir, **settings).predictions)
 
 
-def roc_auc(spark, source_dir) -> DataFrame:
-    return evaluation.roc_auc(_work(spark, source_dir).predictions)
+def roc_auc(spark, source_dir, **settings) -> DataFrame:
+    return evaluation.roc_auc(_work(spark, source_dir, **settings).predictions)
 
 
-def brier_score(spark, source_dir) -> DataFrame:
-    return evaluation.brier_score(_work(spark, source_dir).predictions)
+def brier_score(spark, source_dir, **settings) -> DataFrame:
+    return evaluation.brier_score(_work(spark, source_dir, **settings).predictions)
 
 
-def pr_curve(spark, source_dir) -> DataFrame:
-    return evaluation.pr_curve(_work(spark, source_dir).predictions)
+def pr_curve(spark, source_dir, **settings) -> DataFrame:
+    return evaluation.pr_curve(_work(spark, source_dir, **settings).predictions)
 
 
-def model_comparison_metrics(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).model_comparison
+def model_comparison_metrics(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).model_comparison
 
 
-def ranking_cutoff_metrics(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).ranking_cutoffs
+def ranking_cutoff_metrics(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).ranking_cutoffs
 
 
-def session_score_ranks(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).session_score_ranks
+def session_score_ranks(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).session_score_ranks
 
 
-def approx_score_percentiles(spark, source_dir) -> DataFrame:
-    return evaluation.approx_score_percentiles(_work(spark, source_dir).predictions)
+def approx_score_percentiles(spark, source_dir, **settings) -> DataFrame:
+    return evaluation.approx_score_percentiles(_work(spark, source_dir, **settings).predictions)
 
 
-def calibrate_scores(spark, source_dir) -> DataFrame:
+def calibrate_scores(spark, source_dir, **settings) -> DataFrame:
     """Fit a sigmoid on validation-week raw boosted scores of the score log; apply it to the test week."""
-    preds = _work(spark, source_dir).predictions.where(F.col("model") == "boosted_raw")
+    preds = _work(spark, source_dir, **settings).predictions.where(F.col("model") == "boosted_raw")
     fit = modeling.fit_sigmoid(preds.where(F.col("data_split") == "validation")
                                .select(F.col("score").alias("raw_score"), "y_purchase"))
     test = preds.where(F.col("data_split") == "test").select(*K, F.col("score").alias("raw_score"))
@@ -196,27 +197,27 @@ def calibrate_scores(spark, source_dir) -> DataFrame:
 
 # Model training ------------------------------------------------------------
 
-def model_table(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).model_table
+def model_table(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).model_table
 
 
-def time_split(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).time_split
+def time_split(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).time_split
 
 
-def split_summary(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def split_summary(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return modeling.split_summary(w.model_table, w.time_split)
 
 
-def feature_preprocessing_stats(spark, source_dir) -> DataFrame:
-    run = PropensityRun.shared(_work(spark, source_dir))
+def feature_preprocessing_stats(spark, source_dir, **settings) -> DataFrame:
+    run = PropensityRun.shared(_work(spark, source_dir, **settings))
     return run.preprocessing.stats(spark)
 
 
-def fit_logistic_baseline(spark, source_dir) -> DataFrame:
+def fit_logistic_baseline(spark, source_dir, **settings) -> DataFrame:
     """Fit the logistic baseline; return its coefficients by encoded feature slot."""
-    run = PropensityRun(_work(spark, source_dir))
+    run = PropensityRun(_work(spark, source_dir, **settings))
     model = run.logistic
     names = modeling.slot_names(model, run.preprocessing.scaled(run.train))
     lr = model.stages[-1]
@@ -225,21 +226,21 @@ def fit_logistic_baseline(spark, source_dir) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def fit_boosted_trees(spark, source_dir) -> DataFrame:
+def fit_boosted_trees(spark, source_dir, **settings) -> DataFrame:
     """Fit the boosted trees; return the number of trees kept and the held-out metrics of the raw score."""
-    run = PropensityRun(_work(spark, source_dir))
+    run = PropensityRun(_work(spark, source_dir, **settings))
     trees = run.boosted.stages[-1]
     metrics = run.held_out_metrics.where(F.col("model") == "boosted_raw")
     return metrics.withColumn("n_trees", F.lit(trees.getNumTrees))
 
 
-def score_sessions(spark, source_dir) -> DataFrame:
-    return PropensityRun.shared(_work(spark, source_dir)).session_scores
+def score_sessions(spark, source_dir, **settings) -> DataFrame:
+    return PropensityRun.shared(_work(spark, source_dir, **settings)).session_scores
 
 
-def propensity_model_train_evaluate(spark, source_dir) -> DataFrame:
+def propensity_model_train_evaluate(spark, source_dir, **settings) -> DataFrame:
     """Fit, calibrate, score and evaluate on the held-out weeks; persist models and tables."""
-    run = PropensityRun(_work(spark, source_dir))
+    run = PropensityRun(_work(spark, source_dir, **settings))
     PropensityRun.remember(run)
     comp = run.held_out_metrics
     run.importance
@@ -248,39 +249,39 @@ def propensity_model_train_evaluate(spark, source_dir) -> DataFrame:
                        "brier_score", "top_frac", "k_n", "precision_at_k", "recall_at_k", "lift_at_k")
 
 
-def grouped_feature_importance(spark, source_dir) -> DataFrame:
-    return PropensityRun.shared(_work(spark, source_dir)).importance
+def grouped_feature_importance(spark, source_dir, **settings) -> DataFrame:
+    return PropensityRun.shared(_work(spark, source_dir, **settings)).importance
 
 
-def feature_ablation(spark, source_dir) -> DataFrame:
-    return PropensityRun(_work(spark, source_dir)).ablation()
+def feature_ablation(spark, source_dir, **settings) -> DataFrame:
+    return PropensityRun(_work(spark, source_dir, **settings)).ablation()
 
 
 # Review lists --------------------------------------------------------------
 
-def funnel_path_labels(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).path_labels
+def funnel_path_labels(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).path_labels
 
 
-def non_monotonic_sessions(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def non_monotonic_sessions(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return review.non_monotonic_sessions(w.model_table, w.funnel)
 
 
-def review_pools(spark, source_dir) -> DataFrame:
-    return review.review_pools(_work(spark, source_dir).pool_members)
+def review_pools(spark, source_dir, **settings) -> DataFrame:
+    return review.review_pools(_work(spark, source_dir, **settings).pool_members)
 
 
-def priority_candidates(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).priority_candidates
+def priority_candidates(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).priority_candidates
 
 
-def review_group_summary(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).review_group_summary
+def review_group_summary(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).review_group_summary
 
 
-def review_channel_mix(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def review_channel_mix(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return review.review_channel_mix(w.priority_candidates, w.channel_labels)
 
 
@@ -290,30 +291,30 @@ def top_review_rows(spark, source_dir, n=5) -> DataFrame:
 
 # Decision tables -----------------------------------------------------------
 
-def latest_top_issues(spark, source_dir) -> DataFrame:
-    return decisions.latest_top_issues(_work(spark, source_dir).top_issues_weekly)
+def latest_top_issues(spark, source_dir, **settings) -> DataFrame:
+    return decisions.latest_top_issues(_work(spark, source_dir, **settings).top_issues_weekly)
 
 
-def issue_trends(spark, source_dir) -> DataFrame:
-    return decisions.issue_trends(_work(spark, source_dir).top_issues_weekly)
+def issue_trends(spark, source_dir, **settings) -> DataFrame:
+    return decisions.issue_trends(_work(spark, source_dir, **settings).top_issues_weekly)
 
 
-def issue_actions(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def issue_actions(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return decisions.issue_actions(w.top_issues_weekly, w.action_playbook)
 
 
-def issue_evidence(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def issue_evidence(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return decisions.issue_evidence(w.top_issues_weekly, w.funnel)
 
 
-def best_model(spark, source_dir) -> DataFrame:
-    return decisions.best_model(_work(spark, source_dir).model_comparison)
+def best_model(spark, source_dir, **settings) -> DataFrame:
+    return decisions.best_model(_work(spark, source_dir, **settings).model_comparison)
 
 
-def model_evidence(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def model_evidence(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return decisions.model_evidence(w.model_comparison, w.ranking_cutoffs)
 
 
@@ -326,14 +327,14 @@ def _log_importance(w: Workload) -> DataFrame:
     return PropensityRun.shared(w).importance
 
 
-def model_evidence_rows(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def model_evidence_rows(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     ev = decisions.model_evidence(w.model_comparison, w.ranking_cutoffs)
     return decisions.model_evidence_rows(ev, _log_importance(w), _latest_week(w))
 
 
-def review_group_rows(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def review_group_rows(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return decisions.review_group_rows(w.review_group_summary, w.review_groups, _latest_week(w))
 
 
@@ -349,13 +350,13 @@ def _decision_summary(w: Workload) -> DataFrame:
     return w.store.write(summary, "weekly_decision_summary")
 
 
-def weekly_decision_summary(spark, source_dir) -> DataFrame:
+def weekly_decision_summary(spark, source_dir, **settings) -> DataFrame:
     """Issue, model and review-group rows stacked into one weekly decision table."""
-    return _decision_summary(_work(spark, source_dir))
+    return _decision_summary(_work(spark, source_dir, **settings))
 
 
-def decision_audit(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def decision_audit(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     summary = _decision_summary(w)
     return quality.decision_audit(summary, w.funnel_weekly_rates, w.priority_candidates,
                                   decisions.best_model(w.model_comparison))
@@ -363,8 +364,8 @@ def decision_audit(spark, source_dir) -> DataFrame:
 
 # Profiles and audits -------------------------------------------------------
 
-def null_profile(spark, source_dir) -> DataFrame:
-    return profiling.null_profile(_work(spark, source_dir).events_base)
+def null_profile(spark, source_dir, **settings) -> DataFrame:
+    return profiling.null_profile(_work(spark, source_dir, **settings).events_base)
 
 
 def value_counts(spark, source_dir, n=20) -> DataFrame:
@@ -379,74 +380,74 @@ def param_key_frequency(spark, source_dir, n=200) -> DataFrame:
     return profiling.param_key_frequency(_work(spark, source_dir).raw_events_all, n)
 
 
-def param_key_availability(spark, source_dir) -> DataFrame:
-    return profiling.param_key_availability(_work(spark, source_dir).raw_events_all)
+def param_key_availability(spark, source_dir, **settings) -> DataFrame:
+    return profiling.param_key_availability(_work(spark, source_dir, **settings).raw_events_all)
 
 
-def param_coverage(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def param_coverage(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     avail = profiling.param_key_availability(w.raw_events_all)
     found = [r["param_key"] for r in avail.where("found AND key_group = 'modelling'").collect()]
     keys = [k for k in profiling.MODELLING_KEYS if k in found]
     return profiling.param_coverage(w.raw_events_all, keys)
 
 
-def segment_field_profile(spark, source_dir) -> DataFrame:
-    return profiling.segment_field_profile(_work(spark, source_dir).raw_events_all)
+def segment_field_profile(spark, source_dir, **settings) -> DataFrame:
+    return profiling.segment_field_profile(_work(spark, source_dir, **settings).raw_events_all)
 
 
-def events_quality(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).events_quality
+def events_quality(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).events_quality
 
 
-def leakage_validation(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).leakage_validation
+def leakage_validation(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).leakage_validation
 
 
-def table_row_counts(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def table_row_counts(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return w.store.save_record(quality.table_counts({n: getattr(w, n) for n in CURATED_TABLES}), "table_dictionary")
 
 
-def duplicate_keys(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).duplicate_keys
+def duplicate_keys(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).duplicate_keys
 
 
-def key_alignment(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).key_alignment
+def key_alignment(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).key_alignment
 
 
-def funnel_reach_totals(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).funnel_reach_totals
+def funnel_reach_totals(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).funnel_reach_totals
 
 
-def funnel_monotonicity(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def funnel_monotonicity(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return quality.funnel_monotonicity(w.funnel_weekly_rates, w.funnel)
 
 
-def curated_audit(spark, source_dir) -> DataFrame:
-    return _work(spark, source_dir).curated_audit
+def curated_audit(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).curated_audit
 
 
-def weekly_coverage(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def weekly_coverage(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return quality.weekly_coverage(w.fact_sessions_weekly, w.events_quality, w.start, w.end)
 
 
-def reconcile_facts(spark, source_dir) -> DataFrame:
-    w = _work(spark, source_dir)
+def reconcile_facts(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return quality.reconcile_facts(w.fact_sessions_weekly, w.fact_funnel_weekly, w.sessions, w.session_label,
                                    w.funnel_steps, w.funnel)
 
 
-def feature_audit(spark, source_dir) -> DataFrame:
-    return quality.feature_audit(_work(spark, source_dir).model_table, modeling.NUMERIC, modeling.CATEGORICAL,
+def feature_audit(spark, source_dir, **settings) -> DataFrame:
+    return quality.feature_audit(_work(spark, source_dir, **settings).model_table, modeling.NUMERIC, modeling.CATEGORICAL,
                                  modeling.FEATURE_GROUPS)
 
 
-def approx_weekly_distinct_users(spark, source_dir) -> DataFrame:
-    return profiling.approx_weekly_distinct_users(_work(spark, source_dir).events_base)
+def approx_weekly_distinct_users(spark, source_dir, **settings) -> DataFrame:
+    return profiling.approx_weekly_distinct_users(_work(spark, source_dir, **settings).events_base)
 
 
 # Continuous and incremental maintenance ------------------------------------

@@ -54,7 +54,9 @@ class Workload:
                 fs = path.getFileSystem(conf)
                 if not fs.exists(path):
                     continue
-                for st in fs.listStatus(path):
+                found = fs.listFiles(path, True)  # files in date folders too
+                while found.hasNext():
+                    st = found.next()
                     parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
             self._inputs = hashlib.sha1(repr(sorted(parts)).encode()).hexdigest()
         return self._inputs
