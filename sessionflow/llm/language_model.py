@@ -9,6 +9,10 @@ counts the pairs of training texts, builds a trie from them and answers for all
 - A pair is found by successor search among the codes that share its context's range.
 - Discounted probabilities and back-off weights are quantised to 16 bits.
 
+A context with a large share of all words would fill its shard, so its pairs are split by word. Its total
+count is then known only after all shards are done; answers name the context, and a short table of such
+contexts completes them.
+
 Levels lie in a memory-mapped scratch file while their shard is scored. Answers return to the batch of
 texts they came from and are interpolated with word probabilities there. The corpus is never in one place.
 """
@@ -24,14 +28,18 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sessionflow.llm.counters import counted, counter
 from sessionflow.llm.staging import Staging
-from sessionflow.llm.words import slices, words
+from sessionflow.llm.words import mix, slices, words
 
 #: Word pairs in a shard, about.
 _SHARD_PAIRS = 2_000_000
 _BITS = 47  # of a word's hash; one more bit of the six bytes tells training texts
 _END = np.uint64((1 << _BITS) - 1)
 _STEPS = 65_535
+_SPLIT = 1 << 31  # marks a count that names a split context instead
+_WHOLE = 1e9  # pairs of split contexts are quantised as shares of this many
+_DISCOUNT = 0.75
 _RANGE = 12.0  # decimal orders of magnitude that quantised values span
 
 
@@ -94,17 +102,23 @@ def _plain(q: np.ndarray) -> np.ndarray:
 class ContextTrie:
     """Counts and discounted probabilities of the pairs of one shard's contexts."""
 
-    def __init__(self, context: np.ndarray, word: np.ndarray, file):
+    def __init__(self, context: np.ndarray, word: np.ndarray, file, busy: np.ndarray | None = None):
         contexts, place, self.count = np.unique(context, return_inverse=True, return_counts=True)
         found, at = np.unique(word, return_inverse=True)
         self.n_words = np.uint64(max(1, found.size))
         pairs, times = np.unique(place.astype(np.uint64) * self.n_words + at.astype(np.uint64), return_counts=True)
         once, twice = np.count_nonzero(times == 1), np.count_nonzero(times == 2)
-        discount = once / (once + 2 * twice) if once and twice else 0.75
+        discount = once / (once + 2 * twice) if once and twice else _DISCOUNT
         owner = (pairs // self.n_words).astype(np.int64)
         self.contexts, self.words, self.pairs = (EliasFano(x, file) for x in (contexts, found, pairs))
-        self.probability = _mapped(_quantised((times - discount) / self.count[owner] if pairs.size else np.zeros(0)), file)
-        self.back_off = _mapped(_quantised(discount * np.bincount(owner, minlength=contexts.size) / self.count if contexts.size else np.zeros(0)), file)
+        split = np.zeros(contexts.size, bool) if busy is None else busy[counter(contexts)]
+        followers = np.bincount(owner, minlength=contexts.size)
+        self.split = (contexts[split], self.count[split], followers[split])
+        self.whole = self.count[~split]
+        probability = np.where(split[owner], (times - _DISCOUNT) / _WHOLE, (times - discount) / self.count[owner])
+        self.probability = _mapped(_quantised(probability), file)
+        self.back_off = _mapped(_quantised(discount * followers / self.count), file)
+        self.busy = busy
 
     def look_up(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
         """Count of each context, and the quantised probability and back-off weight of its pair."""
@@ -112,12 +126,21 @@ class ContextTrie:
         at, word_at = self.contexts.find(context), self.words.find(word)
         known = at >= 0
         count[known], back_off[known] = self.count[at[known]], self.back_off[at[known]]
+        if self.busy is not None:
+            named = self.busy[counter(context)]
+            count[named] = _SPLIT | (context[named] & np.uint64(_SPLIT - 1)).astype(np.int64)
         both = np.flatnonzero(known & (word_at >= 0))
         pair = self.pairs.find(at[both].astype(np.uint64) * self.n_words + word_at[both].astype(np.uint64))
         probability[both[pair >= 0]] = self.probability[pair[pair >= 0]]
         return count, probability, back_off
 
 
+def _contexts(column: pa.Array) -> Iterator[np.ndarray]:
+    for _, _, data, offsets in slices(column):
+        yield words(data, offsets, lower=True).hashes >> np.uint64(64 - _BITS)
+        yield np.full(offsets.size - 1, _END)
+
+
 _ROW = "batch bigint, shard int, payload binary, ids array<bigint>, sizes array<int>"
 
 
@@ -135,8 +158,12 @@ def score_texts(docs: DataFrame, stage: Staging, training: Column) -> DataFrame:
     volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(max(1, volume // 6 // _SHARD_PAIRS))
 
+    # Counters with more than a quarter of a shard: at most four for each shard.
+    many = counted(docs.select("text"), _contexts)
+    busy = docs.sparkSession.sparkContext.broadcast(np.packbits(many > _SHARD_PAIRS // 4))
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+        number, spread = TaskContext.get().partitionId() << 32, np.unpackbits(busy.value).astype(bool)
         for batch in batches:
             flags = batch.column(2).to_numpy(zero_copy_only=False).astype(np.uint64)
             for row, end, data, offsets in slices(batch.column(1), 1 << 23):
@@ -146,7 +173,8 @@ def score_texts(docs: DataFrame, stage: Staging, training: Column) -> DataFrame:
                 first = np.cumsum(many) - many
                 context = np.concatenate([[_END], token[:-1]]).astype(np.uint64)
                 context[first] = _END
-                shard = ((context * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)) % np.uint64(shards)
+                key = np.where(spread[counter(context)], mix(context ^ mix(token)), mix(context))
+                shard = (key >> np.uint64(33)) % np.uint64(shards)
                 order = np.argsort(shard, kind="stable")
                 marked = context << np.uint64(1) | np.repeat(flags[row:end], many)
                 raw = np.stack([marked, token], 1).astype("<u8")[order].view(np.uint8).reshape(-1, 2, 8)[:, :, :6]
@@ -167,8 +195,11 @@ def score_texts(docs: DataFrame, stage: Staging, training: Column) -> DataFrame:
             pairs = wide.view("<u8")[:, :, 0]
             context, word, train = pairs[:, 0] >> np.uint64(1), pairs[:, 1], (pairs[:, 0] & np.uint64(1)).astype(bool)
             with tempfile.TemporaryFile() as file:
-                trie, at = ContextTrie(context[train], word[train], file), 0
-                yield _row(-1, shard, b"", [int(trie.count.sum()), trie.count.size])
+                trie, at = ContextTrie(context[train], word[train], file, np.unpackbits(busy.value).astype(bool)), 0
+                del train, wide, raw, pairs
+                yield _row(-1, shard, b"", [int(trie.whole.sum()), trie.whole.size])
+                for name, count, followers in zip(*(x.tolist() for x in trie.split)):
+                    yield _row(-2, shard, b"", [name, count, followers])
                 for batch, payload in held:
                     end = at + len(payload) // 12
                     yield _row(batch, shard, b"".join(x.tobytes() for x in trie.look_up(context[at:end], word[at:end])))
@@ -192,8 +223,13 @@ def score_texts(docs: DataFrame, stage: Staging, training: Column) -> DataFrame:
     answers = (texts.mapInArrow(split, _ROW).repartition(shards, F.when(F.col("shard") < 0, -1 - F.col("shard")).otherwise(F.col("shard")))
                .sortWithinPartitions("shard", "batch").mapInArrow(answer, _ROW))
     answers = stage.write(answers, "answers")
-    n, v = answers.where("batch < 0").agg(F.sum(F.col("ids")[0]), F.sum(F.col("ids")[1])).first()
-    whole = np.log10((n or 0) + (v or 0) + 1)
+    n, v = answers.where("batch = -1").agg(F.sum(F.get("ids", F.lit(0))), F.sum(F.get("ids", F.lit(1)))).first()
+    # Few contexts are busy: those of at most four counters for each shard.
+    parts = answers.where("batch = -2").select(*[F.get("ids", F.lit(i)).alias(c) for i, c in enumerate(("name", "n", "followers"))])
+    table = parts.groupBy("name").agg(F.sum("n"), F.sum("followers")).collect()
+    names, totals, followers = (np.array([r[i] for r in sorted(table, key=lambda r: r[0] % _SPLIT)], np.int64) for i in range(3))
+    n, v = (n or 0) + int(totals.sum()), (v or 0) + names.size
+    whole, names = np.log10(n + v + 1), names % _SPLIT
 
     def gather(table: pa.Table) -> pa.Table:
         rows = sorted(zip(*(table[c].to_pylist() for c in ("shard", "payload", "ids", "sizes"))), key=lambda r: r[0])
@@ -204,18 +240,27 @@ def score_texts(docs: DataFrame, stage: Staging, training: Column) -> DataFrame:
         order = np.argsort(shard, kind="stable")
         for out, x in zip((count, probability, back_off), zip(*parts)):
             out[order] = np.concatenate(x)
+        probability, back_off, count = _plain(probability), _plain(back_off), count.astype(np.int64)
+        split = np.flatnonzero(count >= _SPLIT)
+        known = np.isin(count[split] - _SPLIT, names)  # the others are in no training text
+        count[split[~known]], back_off[split[~known]] = 0, 1
+        split = split[known]
+        at = np.searchsorted(names, count[split] - _SPLIT)
+        probability[split] *= _WHOLE / totals[at]
+        back_off[split] = _DISCOUNT * followers[at] / totals[at]
+        count[split] = totals[at]
         # A token's own count came with the pair it is the context of: the next one, or the text's first for the end.
         first = np.cumsum(many) - many
         own = np.concatenate([count[1:], count[:1]])
         own[first + many - 1] = count[first]
         single = np.log10(own + 1.0) - whole
-        both = np.log10(_plain(probability) + _plain(back_off) * 10 ** single)
+        both = np.log10(probability + back_off * 10 ** single)
         add = lambda x: np.add.reduceat(x, first)
         return pa.table({"doc_id": pa.array(ids, pa.int64()), "n_tokens": pa.array(many, pa.int64()), "n_known": pa.array(add((own > 0).astype(np.int64))),
                          "base_score": add(single), "score": add(both)})
 
     scored = answers.where("batch >= 0").groupBy("batch").applyInArrow(gather, "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
-    return scored.select("doc_id", "n_tokens", "n_known", F.lit(int(n or 0)).cast("bigint").alias("train_tokens"), "base_score", "score")
+    return scored.select("doc_id", "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"), "base_score", "score")
 
 
 def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

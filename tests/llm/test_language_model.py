@@ -16,6 +16,15 @@ def chain(text):
     return [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or "")), None]
 
 
+def test_split_contexts_score_as_whole_ones(spark, monkeypatch):
+    scores = []
+    for shard_pairs in (4_000_000, 3_000):
+        monkeypatch.setattr(language_model, "_SHARD_PAIRS", shard_pairs)
+        found = language_model.score_texts(documents(spark), Staging(spark, "scores"), F.col("doc_id") % 5 != 0).collect()
+        scores.append({r.doc_id: r.score / r.n_tokens for r in found})
+    assert scores[0] == pytest.approx(scores[1], rel=0.1)
+
+
 @pytest.mark.parametrize("shard_pairs", [4_000_000, 3_000])
 def test_scores_against_plain_counts(spark, shard_pairs, monkeypatch):
     monkeypatch.setattr(language_model, "_SHARD_PAIRS", shard_pairs)
