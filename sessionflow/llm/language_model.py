@@ -166,7 +166,7 @@ def score_texts(docs: DataFrame, stage: Staging, training: Column) -> DataFrame:
         number, spread = TaskContext.get().partitionId() << 32, np.unpackbits(busy.value).astype(bool)
         for batch in batches:
             flags = batch.column(2).to_numpy(zero_copy_only=False).astype(np.uint64)
-            for row, end, data, offsets in slices(batch.column(1), 1 << 23):
+            for row, end, data, offsets in slices(batch.column(1), 1 << 21):
                 found = words(data, offsets, lower=True)
                 many = np.diff(found.first) + 1
                 token = np.insert(found.hashes >> np.uint64(64 - _BITS), found.first[1:], _END)
