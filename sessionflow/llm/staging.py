@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sessionflow.session import shared_dir
 
 
+# Shuffle files of a finished write go at once instead of when the Spark driver next collects garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Staging:
     """A fresh folder for the tables of one run.
 
@@ -23,7 +27,12 @@ class Staging:
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.root}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(_CLEANUP)
+        self.spark.conf.set(_CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(_CLEANUP, before)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
