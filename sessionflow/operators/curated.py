@@ -231,8 +231,8 @@ def items_session(events: DataFrame, sessions_df: DataFrame, funnel: FunnelSpec
                     "example_brand", "example_category"))
 
 
-def purchase_orders(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
-    """Earliest purchase event per session and purchase key.
+def first_purchases(events: DataFrame, also: list[str] = (), funnel: FunnelSpec = FUNNEL) -> DataFrame:
+    """The earliest purchase event per session and purchase key as the struct ``first``, with the columns ``also``.
 
     The key is the transaction id, or the timestamp as text when that is
     NULL. The earliest row is picked by an aggregation on a struct ordered by
@@ -242,8 +242,13 @@ def purchase_orders(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame
     purchases = events.where(F.col("ga_session_id").isNotNull()
                              & (F.col("event_name") == F.lit(funnel.purchase)))
     key = F.coalesce(F.col("ecommerce.transaction_id"), F.col("event_timestamp").cast("string"))
-    first = (purchases.groupBy(*K, key.alias("purchase_key"))
-             .agg(F.min(F.struct("event_timestamp", "ecommerce")).alias("first")))
+    return (purchases.groupBy(*K, key.alias("purchase_key"))
+            .agg(F.min(F.struct("event_timestamp", "ecommerce", *also)).alias("first")))
+
+
+def purchase_orders(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
+    """One row per order: the earliest purchase event per session and purchase key."""
+    first = first_purchases(events, funnel=funnel)
     ts = F.col("first.event_timestamp")
     day = utc_date(ts)
     return first.select(

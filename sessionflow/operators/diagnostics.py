@@ -70,7 +70,7 @@ def funnel_weekly_rates(fact_sessions: DataFrame, fact_funnel: DataFrame,
     )
 
 
-def _stack_segments(df: DataFrame, types: list[str]) -> DataFrame:
+def stack_segments(df: DataFrame, types: list[str]) -> DataFrame:
     """One row per input row and segment type, with ``segment_type`` and ``segment_value``."""
     pairs = F.array(*[F.struct(F.lit(t).alias("segment_type"), F.col(t).alias("segment_value")) for t in types])
     rest = [c for c in df.columns if c not in types]
@@ -81,8 +81,8 @@ def segment_base_weekly(fact_sessions: DataFrame, fact_funnel: DataFrame,
                         types: list[str] = SEGMENT_TYPES, funnel: FunnelSpec = FUNNEL) -> DataFrame:
     """Per week and segment (one dimension at a time): session totals and step counts."""
     by = [WEEK, "segment_type", "segment_value"]
-    sess = rollup_sessions(_stack_segments(clean_dimensions(fact_sessions), types), by)
-    steps = pivot_funnel(_stack_segments(clean_dimensions(fact_funnel), types), by, funnel)
+    sess = rollup_sessions(stack_segments(clean_dimensions(fact_sessions), types), by)
+    steps = pivot_funnel(stack_segments(clean_dimensions(fact_funnel), types), by, funnel)
     joined = sess.join(steps, by, "left")
     return joined.select(*by, "n_sessions", "n_purchases", "purchase_rate",
                          *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in funnel.steps])
@@ -215,7 +215,7 @@ def funnel_reach_share(rates: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFra
 def largest_segments(fact_sessions: DataFrame, labels: DataFrame, n: int = 8,
                      types: list[str] = SEGMENT_TYPES) -> DataFrame:
     """Biggest values of each segment dimension over all weeks, with purchase rate and label."""
-    stacked = _stack_segments(clean_dimensions(fact_sessions), types)
+    stacked = stack_segments(clean_dimensions(fact_sessions), types)
     agg = stacked.groupBy("segment_type", "segment_value").agg(
         F.sum("n_sessions").cast("bigint").alias("n_sessions"),
         F.sum("n_purchases").cast("bigint").alias("n_purchases"))

@@ -84,7 +84,7 @@ def priority_candidates(members: DataFrame, current_scores: DataFrame, groups: D
     The per-group limit compares a row number with the group's ``top_n``;
     the groups table has a few rows and is broadcast.
     """
-    settings = F.broadcast(groups.select("review_group", "top_n", "ranked_by", "action_text"))
+    settings = groups.select("review_group", "top_n", "ranked_by", "action_text")
     with_model = members.join(settings, "review_group", "inner")
     scores = current_scores.where(F.col("score").isNotNull()).select(
         *K, F.col("model_name").alias("ranked_by"), F.col("score").alias("candidate_ranking_score"))

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.columns import SESSION_KEY
 from sessionflow.operators import channels, curated, decisions, diagnostics, evaluation, modeling, profiling
-from sessionflow.operators import quality, review
+from sessionflow.operators import quality, reports, review
 from sessionflow.plans.propensity import PropensityRun
 from sessionflow.plans.workload import CURATED_TABLES, Workload
+from sessionflow.session import shared_dir
+from sessionflow.sources.store import export_tables
 
 K = SESSION_KEY
 
@@ -319,7 +321,8 @@ def model_evidence(spark, source_dir, **settings) -> DataFrame:
 
 
 def _latest_week(w: Workload) -> DataFrame:
-    return w.top_issues_weekly.agg(F.max("week_start_date").alias("week_start_date"))
+    """The latest week with sessions, whether or not it has issues."""
+    return w.fact_sessions_weekly.agg(F.max("week_start_date").alias("week_start_date"))
 
 
 def _log_importance(w: Workload) -> DataFrame:
@@ -450,10 +453,69 @@ def approx_weekly_distinct_users(spark, source_dir, **settings) -> DataFrame:
     return profiling.approx_weekly_distinct_users(_work(spark, source_dir, **settings).events_base)
 
 
+# Shop reports ----------------------------------------------------------------
+
+def period_comparison(spark, source_dir, current=("20251101", "20251130"), previous=("20251002", "20251031")) -> DataFrame:
+    """Sessions and purchase rate of two ranges of shard dates, each computed from its own events."""
+    periods = [_work(spark, source_dir, start=start, end=end) for start, end in (current, previous)]
+    return reports.period_comparison(*[reports.labelled_sessions(w.sessions, w.session_label) for w in periods])
+
+
+def revenue_attribution(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
+    return reports.revenue_attribution(w.purchase_orders, w.sessions)
+
+
+def product_funnel(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
+    return reports.product_funnel(w.events_base, w.funnel)
+
+
+def order_revenue_weekly(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
+    return reports.order_revenue_weekly(w.purchase_orders, w.sessions, w.channel_labels)
+
+
+def segment_weekly_trend(spark, source_dir, **settings) -> DataFrame:
+    return reports.segment_weekly_trend(_work(spark, source_dir, **settings).segment_step_metrics_weekly)
+
+
+def user_retention_weekly(spark, source_dir, **settings) -> DataFrame:
+    return reports.user_retention_weekly(_work(spark, source_dir, **settings).sessions)
+
+
+def score_reliability_weekly(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
+    return reports.score_reliability_weekly(w.latest_scores, reports.labelled_sessions(w.sessions, w.session_label))
+
+
+def landing_page_conversion(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
+    return reports.landing_page_conversion(w.events_base, w.session_label)
+
+
+def funnel_cube_weekly(spark, source_dir, **settings) -> DataFrame:
+    return reports.funnel_cube_weekly(_work(spark, source_dir, **settings).fact_funnel_weekly)
+
+
+def export_report_tables(spark, source_dir, format="csv", folder=None, **settings) -> DataFrame:
+    """Export the report tables, the decision summary and the feature importances; list the report tables.
+
+    ``folder`` defaults to ``exports`` in the shared folder; ``sources.current_exports`` finds the files.
+    """
+    w = _work(spark, source_dir, **settings)
+    tables = {name: getattr(w, name) for name in (
+        "fact_sessions_weekly", "fact_funnel_weekly", "funnel_weekly_rates", "segment_step_metrics_weekly", "top_issues_weekly")}
+    tables |= {"model_comparison_metrics": w.model_comparison, "ranking_cutoff_metrics": w.ranking_cutoffs,
+               "combined_priority_candidates": w.priority_candidates}
+    more = {"weekly_decision_summary": _decision_summary(w), "grouped_feature_importance": _log_importance(w)}
+    written = export_tables(tables | more, folder or f"{shared_dir(spark)}/exports", format)
+    return written.where(F.col("table_name").isin(*tables)).select("table_name", "n_rows", "n_columns")
+
+
 # Continuous and incremental maintenance ------------------------------------
 
 def _stream_root(spark, source_dir: str, kind: str) -> str:
-    from sessionflow.session import shared_dir
     import hashlib
     tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/streams/{kind}-{tag}"

@@ -15,8 +15,8 @@ from sessionflow.sources.events import DEFAULT_END, DEFAULT_START, WEB_EVENTS_SC
 from sessionflow.sources.store import TableStore
 
 
-# Stored tables built in this process: (application, store, inputs, table name).
-_BUILT: set[tuple] = set()
+# Paths of stored tables built in this process by (application, store, inputs, table name).
+_BUILT: dict[tuple, str] = {}
 
 
 class Workload:
@@ -24,7 +24,7 @@ class Workload:
     the small rule tables, one Parquet data set each.
 
     Each curated table is built the first time it is asked for, written to
-    the store (replacing any earlier version) and read back, so every later
+    the store (as its newest version) and read back, so every later
     stage of the run shares one stored copy instead of recomputing it.
     """
 
@@ -66,9 +66,9 @@ class Workload:
         identical inputs and settings, otherwise built, written and recorded."""
         key = (self.spark.sparkContext.applicationId, self.store.root, self.input_fingerprint(), name)
         if self.reuse and key in _BUILT:
-            return self.store.read(name)
+            return self.spark.read.parquet(_BUILT[key])
         out = self.store.write(build(), name)
-        _BUILT.add(key)
+        _BUILT[key] = self.store.newest[name]
         return out
 
     def source(self, name: str) -> str:

@@ -7,13 +7,24 @@ from sessionflow.sources.events import (
     scan_events,
     scan_scores,
 )
-from sessionflow.sources.store import TableStore, export_table, normalize_types, preview
+from sessionflow.sources.store import (
+    TableStore,
+    current_exports,
+    export_table,
+    export_tables,
+    import_scores,
+    normalize_types,
+    preview,
+)
 
 __all__ = [
     "PROPENSITY_SCORES_SCHEMA",
     "WEB_EVENTS_SCHEMA",
     "TableStore",
+    "current_exports",
     "export_table",
+    "export_tables",
+    "import_scores",
     "normalize_types",
     "preview",
     "read_table",

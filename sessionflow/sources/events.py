@@ -98,10 +98,18 @@ def scan_scores(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PROPENSITY_SCORES_SCHEMA).parquet(path)
 
 
+# Quotes are doubled, and white space and line breaks kept, so that any text survives.
+CSV_OPTIONS = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# What the CSV reader makes of a field without quotes or text. Being no real text, it keeps "" apart from null.
+_MISSING = "\0"
+
+
 def read_table(spark: SparkSession, source: str, fmt: str = "parquet",
-               schema: T.StructType | None = None) -> DataFrame:
+               schema: T.StructType | None = None, **options) -> DataFrame:
     """Load a Parquet, CSV or JSON file set, or a catalog table (``fmt="table"``).
 
+    ``options`` go to Spark's reader. JSON files hold one document each unless ``multiLine`` is false.
     A missing input raises, as Spark's readers do.
     """
     if fmt == "table":
@@ -110,9 +118,9 @@ def read_table(spark: SparkSession, source: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).csv(source)
+        return reader.options(**{"multiLine": True, **CSV_OPTIONS, "nullValue": _MISSING, **options}).csv(source)
     if fmt == "json":
-        return reader.option("multiLine", True).json(source)
+        return reader.options(**{"multiLine": True, **options}).json(source)
     if fmt == "parquet":
-        return reader.parquet(source)
+        return reader.options(**options).parquet(source)
     raise ValueError(f"unknown format {fmt!r}")

@@ -2,55 +2,95 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sessionflow.sources.events import CSV_OPTIONS, PROPENSITY_SCORES_SCHEMA, read_table
+
 
 class TableStore:
-    """A folder of Parquet tables, each replaced in full when written.
+    """A folder of Parquet tables.
 
     Writing and reading back cuts the lineage, so later stages plan against
-    a scan of the stored columns instead of the whole upstream job.
+    a scan of the stored columns instead of the whole upstream job. Every
+    write goes to a folder of its own: a rebuild leaves earlier results
+    readable, and a failed write leaves the last good table in use.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.newest: dict[str, str] = {}
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def new_path(self, name: str) -> str:
+        return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the stored table."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        """Store ``df`` as the newest version of table ``name`` and return the stored table."""
+        path = self.new_path(name)
+        df.write.partitionBy(*(partition_by or [])).parquet(path)
+        self.newest[name] = path
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """The newest version that this store has written."""
+        return self.spark.read.parquet(self.newest[name])
 
     def save_record(self, df: DataFrame, name: str) -> DataFrame:
         """Save a small audit result under ``audits/`` and return the stored copy."""
         return self.write(df.coalesce(1), f"audits/{name}")
 
 
-def export_table(df: DataFrame, path: str, fmt: str = "parquet",
-                 order_by: list[str | Column] | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header, Parquet or JSON."""
-    if order_by:
-        df = df.orderBy(*order_by)
-    writer = df.write.mode("overwrite")
+def export_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
+    """Write ``df`` to the new folder ``path`` as CSV with a header, JSON lines or Parquet.
+
+    Infinite and NaN numbers are written as missing. Text survives unchanged, and null differs from empty text.
+    """
+    finite = {f.name: F.when(~F.isnan(f.name) & (F.abs(f.name) != float("inf")), F.col(f.name))
+              for f in df.schema if isinstance(f.dataType, (T.DoubleType, T.FloatType))}
+    writer = df.withColumns(finite).write
     if fmt == "csv":
-        writer.option("header", True).csv(path)
-    elif fmt in ("parquet", "json"):
-        writer.format(fmt).save(path)
+        writer.options(**CSV_OPTIONS).csv(path)
+    elif fmt == "json":
+        writer.options(ignoreNullFields=False, timestampFormat=CSV_OPTIONS["timestampFormat"]).json(path)
+    elif fmt == "parquet":
+        writer.parquet(path)
     else:
         raise ValueError(f"unknown format {fmt!r}")
 
 
+_EXPORT_LOG = "table_name string, n_rows bigint, n_columns bigint, format string, path string, exported_at timestamp"
+
+
+def export_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "csv") -> DataFrame:
+    """Export tables to ``folder`` and list what is found in the written files.
+
+    Each export has folders of its own and is recorded once all its tables are written;
+    :func:`current_exports` then names it in place of earlier ones.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    now, run, rows = dt.datetime.now(), uuid.uuid4().hex, []
+    for name, df in tables.items():
+        path = f"{folder.rstrip('/')}/{name}/{run}"
+        export_table(df, path, fmt)
+        # JSON names no columns when there are no rows.
+        back = read_table(spark, path, fmt, df.schema if fmt == "json" else None, multiLine=fmt == "csv")
+        rows.append((name, back.count(), len(back.columns), fmt, path, now))
+    written = spark.createDataFrame(rows, _EXPORT_LOG)
+    written.coalesce(1).write.mode("append").parquet(f"{folder.rstrip('/')}/log")
+    return written
+
+
+def current_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Format, size and path of the latest export of each table."""
+    log = spark.read.parquet(f"{folder.rstrip('/')}/log")
+    return log.groupBy("table_name").agg(F.max_by(F.struct(*[c for c in log.columns if c != "table_name"]), "exported_at").alias("x")).select("table_name", "x.*")
+
+
 def preview(df: DataFrame, n: int = 20, order_by: list[str | Column] | None = None) -> DataFrame:
     """A bounded look at a table, unordered or earliest first."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)
@@ -60,7 +100,7 @@ def normalize_types(df: DataFrame, dates: list[str] = (), timestamps: list[str]
                     strings: list[str] = (), doubles: list[str] = ()) -> DataFrame:
     """Coerce loosely typed columns: bad dates and times and infinities become NULL.
 
-    Dates accept ``yyyy-MM-dd`` or ``yyyyMMdd`` text; ids become strings.
+    Dates accept ``yyyy-MM-dd`` or ``yyyyMMdd`` text; times without a zone are UTC; ids become strings.
     """
     out = {}
     for c in dates:
@@ -68,10 +108,20 @@ def normalize_types(df: DataFrame, dates: list[str] = (), timestamps: list[str]
         out[c] = F.coalesce(F.try_to_date(text, F.lit("yyyy-MM-dd")),
                             F.try_to_date(text, F.lit("yyyyMMdd")))
     for c in timestamps:
-        out[c] = F.try_to_timestamp(F.col(c).cast("string"))
+        text = F.col(c).cast("string")
+        out[c] = F.coalesce(F.try_to_timestamp(F.concat(text, F.lit("Z"))), F.try_to_timestamp(text))
     for c in strings:
         out[c] = F.col(c).cast("string")
     for c in doubles:
         v = F.col(c).cast("string").try_cast(T.DoubleType())
         out[c] = F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
     return df.withColumns(out) if out else df
+
+
+def import_scores(spark: SparkSession, path: str) -> DataFrame:
+    """A score log delivered as CSV, one row per record. A value that is no number or time empties its own field only.
+
+    Session ids stay text, with all their digits. A missing file is an error.
+    """
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in PROPENSITY_SCORES_SCHEMA])
+    return normalize_types(read_table(spark, path, "csv", text), timestamps=["scored_at"], doubles=["score"])

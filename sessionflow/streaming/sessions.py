@@ -17,7 +17,7 @@ from sessionflow.functions.columns import SESSION_KEY
 from sessionflow.functions.funnel import FUNNEL, FunnelSpec
 from sessionflow.operators import curated
 from sessionflow.sources.events import WEB_EVENTS_SCHEMA
-from sessionflow.streaming.tables import as_glob, VersionedTable, null_safe_on
+from sessionflow.streaming.tables import as_glob, VersionedTable, null_safe_on, read_existing
 
 K = SESSION_KEY
 FACT_KEY = [*curated.DIMS, "funnel_step"]
@@ -41,10 +41,7 @@ class SessionMaintainer:
         return f"{self.root}/events"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.log_path)
-        except Exception:
-            return None
+        return read_existing(self.spark, self.log_path)
 
     def apply(self, raw: DataFrame, load_ids: list[str] | DataFrame, version: int) -> None:
         """Log one load (replacing earlier copies of the same loads) and update the tables."""
@@ -116,18 +113,18 @@ def load_shards(spark: SparkSession, events_path: str, root: str, shards: list[l
                 funnel: FunnelSpec = FUNNEL) -> SessionMaintainer:
     """Load date shards batch by batch and merge affected sessions into the session table.
 
-    Loaded shards are recorded; a batch whose shards are all recorded is
-    skipped, so a rerun after a stop resumes after the last completed batch.
-    Loading a shard again replaces its logged rows.
+    Loaded shards are recorded and skipped from then on, so a rerun after a
+    stop resumes after the last completed batch, and a new date loads only
+    itself, however dates are cut into batches. A shard that a stop left
+    unrecorded is loaded again and replaces its logged rows.
     """
     maintainer = SessionMaintainer(spark, root, funnel)
     done_path = f"{maintainer.root}/loaded_shards"
     for shards_in_batch in shards:
-        try:
-            done = {r["event_date"] for r in spark.read.parquet(done_path).collect()}
-        except Exception:
-            done = set()
-        if set(shards_in_batch) <= done:
+        recorded = read_existing(spark, done_path)
+        done = set() if recorded is None else {r["event_date"] for r in recorded.collect()}
+        shards_in_batch = [d for d in shards_in_batch if d not in done]
+        if not shards_in_batch:
             continue
         version = (maintainer.sessions.current_version() or 0) + 1
         raw = (spark.read.schema(WEB_EVENTS_SCHEMA).parquet(events_path)
