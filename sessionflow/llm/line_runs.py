@@ -4,18 +4,22 @@ Texts are sequences of line ids. Distributed prefix doubling names every suffix
 the name of ``2 k`` lines comes from the names of its two halves, so a few rounds reach any length.
 Ordered by these names, suffixes with a common prefix of ``least`` lines or more form one interval;
 the earliest suffix of an interval is kept, and the prefixes of all others are deleted. Overlapping
-prefixes add up to the whole of each maximal repeated run. Lines that occur once are dropped before
-the first round, so the work follows the repeated lines, not the corpus.
+prefixes add up to the whole of each maximal repeated run. Runs of fewer lines count once they hold
+enough words, so a long passage on one line goes too, and a short common line stays. Lines that occur
+once are dropped before the first round, so the work follows the repeated lines, not the corpus.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm.staging import Staging
 
 _BLANK = " \t\x0b\x0c\r"
+_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def _shared(suffixes: DataFrame) -> DataFrame:
@@ -26,24 +30,28 @@ def _shared(suffixes: DataFrame) -> DataFrame:
 def _lengthened(suffixes: DataFrame, by: int) -> DataFrame:
     """Join each name with that of the suffix ``by`` lines on; suffixes without one cannot be as long."""
     lines = Window.partitionBy("doc_id").orderBy("line").rangeBetween(by, by)
-    joined = suffixes.withColumn("_next", F.first("name").over(lines)).filter("_next is not null")
-    return joined.select("doc_id", "line", F.xxhash64("name", "_next").alias("name"))
+    joined = suffixes.withColumn("_next", F.first(F.struct("name", "after")).over(lines)).filter("_next is not null")
+    return joined.select("doc_id", "line", F.xxhash64("name", "_next.name").alias("name"), "before", F.col("_next.after").alias("after"))
 
 
-def repeated_lines(docs: DataFrame, stage: Staging, least: int = 3) -> DataFrame:
+def repeated_lines(docs: DataFrame, stage: Staging, least: int = 3, words: int = 50) -> DataFrame:
     """``doc_id`` and ``gone``: the lines (from 0, those without a word not counted) that lie in later copies."""
     lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(_BLANK)) != "")
-    suffixes = docs.select("doc_id", F.posexplode(F.transform(lines, lambda x: F.xxhash64(x))).alias("line", "name"))
-    suffixes, length = stage.write(_shared(suffixes), "suffixes1"), 1
-    while length < least:
-        by = min(length, least - length)
-        longer = stage.write(_shared(_lengthened(suffixes, by)), f"suffixes{length + by}")
-        stage.drop(f"suffixes{length}")
-        suffixes, length = longer, length + by
+    named = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("name"), F.regexp_count(x, F.lit(_WORD)).alias("words")))
+    single = _shared(docs.select("doc_id", F.posexplode(named).alias("line", "_line")).select("doc_id", "line", "_line.*"))
+    # Words of the document's shared lines up to each line: a shared run has no other lines, so differences count its words.
+    after = F.sum("words").over(Window.partitionBy("doc_id").orderBy("line"))
+    suffixes = {1: stage.write(single.withColumn("after", after).select("doc_id", "line", "name", (F.col("after") - F.col("words")).alias("before"), "after"), "suffixes1")}
+    for length in range(2, least + 1):
+        half = 1 << ((length - 1).bit_length() - 1)
+        suffixes[length] = stage.write(_shared(_lengthened(suffixes[half], length - half)), f"suffixes{length}")
+    runs = reduce(DataFrame.unionAll, [
+        (found if length == least else found.filter(F.col("after") - F.col("before") >= words)).select("doc_id", "line", "name", F.lit(length).alias("length"))
+        for length, found in suffixes.items()])
     place = F.struct("doc_id", "line")
-    first = suffixes.groupBy("name").agg(F.min(place).alias("first"))
-    later = suffixes.join(first, "name").filter(place > F.col("first"))
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("line", F.col("line") + (least - 1))))).alias("gone"))
+    first = runs.groupBy("length", "name").agg(F.min(place).alias("first"))
+    later = runs.join(first, ["length", "name"]).filter(place > F.col("first"))
+    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("length") - 1)))).alias("gone"))
 
 
 def _left(text: Column, gone: Column) -> Column:
@@ -54,19 +62,20 @@ def _left(text: Column, gone: Column) -> Column:
     return F.array_join(F.aggregate(F.split(text, "\n"), start, step, lambda acc: acc["kept"]), "\n")
 
 
-def delete_repeated_lines(docs: DataFrame, stage: Staging, least: int = 3) -> DataFrame:
+def delete_repeated_lines(docs: DataFrame, stage: Staging, least: int = 3, words: int = 50) -> DataFrame:
     """``docs`` with its texts shortened, and ``removed_lines``.
 
-    A run of ``least`` lines or more that stands earlier in the corpus (by ``doc_id``, then line) is
-    deleted; its first copy stays. ``doc_id`` is unique. Null texts stay null; texts may end up empty.
+    A run of ``least`` lines or more, or of at least ``words`` words, that stands earlier in the corpus
+    (by ``doc_id``, then line) is deleted; its first copy stays. ``doc_id`` is unique. Null texts stay null; texts may end up empty.
     """
-    gone = stage.write(repeated_lines(docs, stage, least), "gone").select(F.col("doc_id").alias("_id"), F.col("gone").alias("_gone"))
+    gone = stage.write(repeated_lines(docs, stage, least, words), "gone").select(F.col("doc_id").alias("_id"), F.col("gone").alias("_gone"))
+    stage.drop(*(f"suffixes{length}" for length in range(1, least + 1)))
     joined = docs.join(gone, F.col("doc_id") == F.col("_id"), "left")
     return (joined.withColumn("text", F.when(F.col("_gone").isNotNull(), _left(F.col("text"), F.col("_gone"))).otherwise(F.col("text")))
             .withColumn("removed_lines", F.coalesce(F.size("_gone"), F.lit(0))).select(*docs.columns, "removed_lines"))
 
 
 def unrepeated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without later copies of runs of three lines or more."""
+    """Every document without later copies of runs of three lines or more, or of 50 words or more."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     return delete_repeated_lines(docs, Staging(spark, "lines"))

@@ -3,17 +3,20 @@ from sessionflow.llm.staging import Staging
 from tests.llm.corpus import WORD, documents, rows
 
 
-def expected(data, least):
+def expected(data, least, words=50):
     seen, out = set(), {}
     for doc_id, text, *_ in sorted(data, key=lambda r: r[0]):
         lines = (text or "").split("\n")
         worded = [i for i, x in enumerate(lines) if WORD.search(x)]
         gone = set()
-        for k in range(len(worded) - least + 1):
-            run = tuple(lines[i] for i in worded[k:k + least])
-            if run in seen:
-                gone.update(worded[k:k + least])
-            seen.add(run)
+        for length in range(1, least + 1):
+            for k in range(len(worded) - length + 1):
+                run = tuple(lines[i] for i in worded[k:k + length])
+                if length < least and sum(len(WORD.findall(x)) for x in run) < words:
+                    continue
+                if run in seen:
+                    gone.update(worded[k:k + length])
+                seen.add(run)
         out[doc_id] = None if text is None else "\n".join(x for i, x in enumerate(lines) if i not in gone)
     return out
 
@@ -27,5 +30,12 @@ def test_same_as_brute_force(spark):
         assert {r.doc_id: r.text for r in got.collect()} == expected(data, least)
 
 
+def test_long_passages_on_few_lines(spark):
+    one, half, other = (" ".join(f"{x}{i}" for i in range(n)) for x, n in (("a", 50), ("b", 30), ("c", 20)))
+    texts = [f"{one}\nshort", f"{half}\n{other}", one, f"new\n{half}\n\n{other}\nend", f"{half}\nnew", f"x\n{one}\nshort\ny", "short"]
+    got = delete_repeated_lines(documents(spark, [(i, t, None, None, None) for i, t in enumerate(texts)]), Staging(spark, "lines"))
+    assert [r.text for r in got.orderBy("doc_id").collect()] == [*texts[:2], "", "new\n\nend", f"{half}\nnew", "x\ny", "short"]
+
+
 def test_no_documents(spark):
     assert delete_repeated_lines(documents(spark, []), Staging(spark, "lines")).count() == 0
