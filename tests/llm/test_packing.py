@@ -39,6 +39,20 @@ def test_windows_prefer_lexical_neighbours():
     assert all(len({i // 4 for i, _, _ in w}) == 1 for w in windows) and len(windows) == 3
 
 
+def test_words_weigh_by_the_whole_corpus(spark):
+    # Nearly all texts here share the words 0 to 49, which few texts elsewhere have.
+    rng = np.random.default_rng(2)
+    rare, common = np.arange(50), np.arange(100, 150)
+    near = [rng.permutation(np.concatenate([rare, common])) for _ in range(4)]
+    far = [rng.permutation(np.concatenate([np.arange(a, a + 50), common])) for a in (200, 300)]
+    here, elsewhere = [near[0], far[0], far[1], *near[1:]], [np.concatenate([np.arange(a, a + 50), common]) for a in range(1000, 5000, 100)]
+    table = spark.createDataFrame([(t.size, bytearray(t.astype("<u2").tobytes())) for t in [*here, *elsewhere]], "doc_tokens bigint, ids binary")
+    corpus = packing.corpus_frequencies(table, 400)
+    assert (corpus.texts, corpus.mean_size) == (46, 100)
+    assert corpus.holders[[0, 100, 200, 1000]].tolist() == [4, 46, 1, 1]
+    assert {i for i, _, _ in next(packing.fill_windows(here, 400, corpus))} == {0, 3, 4, 5}
+
+
 def test_no_documents(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     assert packing.pack(documents(spark, []), Staging(spark, "packing"), path).count() == 0
