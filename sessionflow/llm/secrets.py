@@ -2,8 +2,8 @@
 
 A token that many repositories or owners share is an example copied from documentation; one that a
 single owner has looks live. Every key-like token of the corpus is hashed, its distinct repositories
-and owners are counted, and the rare ones are reported beside the fixed patterns. DataFrame functions
-only.
+and owners are counted, and the rare ones are reported beside the fixed patterns. What the fixed patterns
+find is always reported, with a verdict by the same count. DataFrame functions only.
 
 Positions count characters. Spark's pattern functions return matches without positions, so each match
 comes with the text between it and the match before, and lengths add up to positions.
@@ -56,25 +56,31 @@ def _listed(spans: Column) -> Column:
 
 
 def scan(found: DataFrame, most_repositories: int = 3, most_owners: int = 2) -> DataFrame:
-    """Base counts and all spans per document.
+    """Base counts, all spans, and a verdict for each base span per document.
 
     ``found`` is a stored result of :func:`find_spans`. A key-like token counts as a secret if at most
     ``most_repositories`` repositories and ``most_owners`` owners have it and it lies in no base span.
-    Null repositories or owners count as one each.
+    Null repositories or owners count as one each. ``base_verdicts`` has ``live`` or ``example`` for each base
+    span in order: a value that more repositories or owners have is an example.
     """
-    tokens = found.filter(F.size("candidates") > 0).select(
-        "doc_id", "repository", "owner", "base", F.explode("candidates").alias("s")).withColumn("token", F.sha2(F.col("s.value"), 256))
+    spans = found.select("doc_id", "repository", "owner", "base", F.explode(F.concat("base", "candidates")).alias("s"))
+    tokens = spans.withColumn("token", F.sha2(F.col("s.value"), 256))
     # Distinct owners first, so that a token copied everywhere is one row per owner before it is counted.
     places = tokens.select("token", F.coalesce("repository", F.lit("")).alias("repository"), F.coalesce("owner", F.lit("")).alias("owner")).distinct()
     common = (places.groupBy("token").agg(F.count_distinct("repository").alias("r"), F.count_distinct("owner").alias("o"))
-              .filter((F.col("r") > most_repositories) | (F.col("o") > most_owners)))
+              .filter((F.col("r") > most_repositories) | (F.col("o") > most_owners)).select("token", F.lit(True).alias("common")))
     outside = ~F.exists("base", lambda b: (b["start"] < F.col("s.end")) & (F.col("s.start") < b["end"]))
-    owned = (tokens.filter(outside).join(common, "token", "left_anti")
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_list("s").alias("more")))
+    fixed = F.col("s.kind") < len(PATTERNS)
+    judged = tokens.join(common, "token", "left").withColumn("common", F.col("common").isNotNull())
+    owned = (judged.filter(fixed | (outside & ~F.col("common"))).groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.collect_list(F.when(~fixed, F.col("s"))).alias("more"),
+                  F.sort_array(F.collect_list(F.when(fixed, F.struct("s", "common")))).alias("judged")))
+    verdicts = F.transform("judged", lambda j: F.when(j["common"], F.lit("example")).otherwise(F.lit("live")))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint")
     return (found.join(owned, F.col("doc_id") == F.col("_id"), "left")
             .select("doc_id", *[count(i).alias(f"n_{k}") for i, (k, _, _) in enumerate(PATTERNS)], F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
-                    _listed(F.sort_array(F.concat("base", F.coalesce("more", F.array().cast(_SPAN))))).alias("spans")))
+                    _listed(F.sort_array(F.concat("base", F.coalesce("more", F.array().cast(_SPAN))))).alias("spans"),
+                    F.coalesce(F.array_join(verdicts, ","), F.lit("")).alias("base_verdicts")))
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
