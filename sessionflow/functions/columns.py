@@ -27,8 +27,13 @@ def col(c: str | Column) -> Column:
 
 
 def strip_ws(c: str | Column) -> Column:
-    """Remove leading and trailing white space, Unicode spaces included."""
-    return F.regexp_replace(col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    """Remove leading and trailing white space, Unicode spaces included.
+
+    Most texts begin and end in a printable ASCII character; these skip the pattern.
+    """
+    text = col(c)
+    plain = [F.ascii(end).between(0x21, 0x7E) for end in (text, F.right(text, F.lit(1)))]
+    return F.when(plain[0] & plain[1], text).otherwise(F.regexp_replace(text, f"^{WHITESPACE}+|{WHITESPACE}+$", ""))
 
 
 def non_blank(c: str | Column) -> Column:

@@ -8,7 +8,7 @@ not overload one task) and joined back on the session key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sessionflow.functions.columns import (
@@ -80,33 +80,31 @@ def purchase_cutoffs(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFram
             .agg(F.min("event_timestamp").alias("first_purchase_ts")))
 
 
+# What the session tables read of an event, once it is marked.
+MARKED_COLUMNS = [
+    *K, "event_name", "event_timestamp", "first_purchase_ts", "is_model_event", "engagement_time_msec", "session_engaged_flag",
+    "ga_session_number", "device_category", "device_os", "device_browser", "geo_country", "geo_region", "geo_city",
+    "ep_source", "ep_medium", "ep_campaign", "ep_term", "traffic_source_source", "traffic_source_medium", "traffic_source_name", "items",
+]
+
+
 def mark_pre_conversion(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
     """Keep events with a session id; add ``first_purchase_ts`` and ``is_model_event``.
 
     An event is pre-purchase when its session has no purchase or it is
     strictly earlier than the first one. The equi-join never matches a NULL
-    user, so such sessions have no cut-off.
+    user, so such sessions have no cut-off. Events that are already marked
+    come back as they are: a run stores them once and every session table
+    reads that copy.
     """
+    if "is_model_event" in events.columns:
+        return events
     keyed = events.where(F.col("ga_session_id").isNotNull())
     marked = keyed.join(purchase_cutoffs(events, funnel), on=K, how="left")
     pre = F.col("first_purchase_ts").isNull() | (F.col("event_timestamp") < F.col("first_purchase_ts"))
     return marked.withColumn("is_model_event", pre)
 
 
-def session_activity(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
-    """Pre-purchase behaviour per session; sessions that open with their purchase have none.
-
-    Events are rolled up per event name first. Distinct names are then a plain
-    count, and a busy session reaches the last step as a few rows.
-    """
-    names = (mark_pre_conversion(events, funnel).where("is_model_event").groupBy(*K, "event_name")
-             .agg(F.count("*").alias("n"), F.min("event_timestamp").alias("low"), F.max("event_timestamp").alias("high"),
-                  F.sum("engagement_time_msec").alias("msec"), F.max("session_engaged_flag").alias("engaged")))
-    return names.groupBy(*K).agg(F.sum("n").alias("n_events"), F.count("*").alias("n_distinct_event_names"),
-                                 F.min("low").alias("low"), F.max("high").alias("high"),
-                                 F.sum("msec").alias("msec"), F.greatest(F.max("engaged"), F.lit(0)).alias("engaged"))
-
-
 # Where each context column comes from: the first source with a value in any event wins.
 _CONTEXT = {
     "ga_session_number": ["ga_session_number"],
@@ -119,20 +117,24 @@ _CONTEXT = {
 _DEFAULTED = ("device_category", "geo_country", "channel_source", "channel_medium", "channel_campaign")
 
 
-def session_context(events: DataFrame) -> DataFrame:
-    """First event time and earliest known device, place and channel of every session."""
-    def known(column: str, sources: list[str]):
-        values = [earliest(non_blank(s) if column.startswith("channel_") else s) for s in sources]
-        return F.coalesce(*values, *([F.lit(NOT_SET)] if column in _DEFAULTED else []))
-
-    return (events.where(F.col("ga_session_id").isNotNull()).groupBy(*K)
-            .agg(F.min("event_timestamp").alias("opened"), *[known(c, s).alias(c) for c, s in _CONTEXT.items()]))
+def _known(column: str) -> Column:
+    """The earliest value of a context column in any event of the session."""
+    return F.coalesce(*map(earliest, _CONTEXT[column]), *([F.lit(NOT_SET)] if column in _DEFAULTED else []))
 
 
 def sessions(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
-    """One row per session: its context joined with its pre-purchase behaviour."""
-    activity = session_activity(events, funnel).withColumnsRenamed({k: f"_{k}" for k in K})
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in K]
+    """One row per session: its context from all events, its behaviour from those before a purchase.
+
+    Sessions that open with their purchase have no behaviour. One aggregation, combined before the shuffle, gives
+    everything; a session's set of event names stays as small as the shop's list of them.
+    """
+    before = lambda c: F.when(F.col("is_model_event"), F.col(c))
+    texts = {s: non_blank(s) for column, sources in _CONTEXT.items() if column.startswith("channel_") for s in sources}
+    rolled = mark_pre_conversion(events, funnel).withColumns(texts).groupBy(*K).agg(
+        F.min("event_timestamp").alias("opened"), F.min(before("event_timestamp")).alias("low"), F.max(before("event_timestamp")).alias("high"),
+        F.count_if("is_model_event").alias("events"), F.size(F.collect_set(before("event_name"))).alias("names"),
+        F.sum(before("engagement_time_msec")).alias("msec"), F.greatest(F.max(before("session_engaged_flag")), F.lit(0)).alias("engaged"),
+        *[_known(c).alias(c) for c in _CONTEXT])
     start, end = F.coalesce("low", "opened"), F.coalesce("high", "opened")
     day = utc_date("opened")
     columns = {
@@ -143,23 +145,18 @@ def sessions(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
         "session_date": day, "week_start_date": week_start(day),
         "session_duration_seconds": (end - start) / F.lit(MICROS_PER_SECOND),
         **{name: F.coalesce(value, F.lit(0)).cast("bigint") for name, value in (
-            ("n_events", "n_events"), ("n_distinct_event_names", "n_distinct_event_names"),
+            ("n_events", "events"), ("n_distinct_event_names", "names"),
             ("engagement_time_msec_sum", "msec"), ("session_engaged_flag_max", "engaged"))},
         **{c: F.col(c) for c in _CONTEXT if c not in ("ga_session_number", "channel_term")},
         "channel_segment": F.concat("channel_source", F.lit(" / "), "channel_medium"),
         "channel_term": F.col("channel_term"),
     }
-    return session_context(events).join(activity, same, "left").select(*K, *[v.alias(c) for c, v in columns.items()])
+    return rolled.select(*K, *[v.alias(c) for c, v in columns.items()])
 
 
 def funnel_steps(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
-    """First time each session reached each step, up to and including its first purchase.
-
-    Only funnel events are kept before the cut-off join, so the join and
-    aggregation see a fraction of the event table.
-    """
-    steps = events.where(F.col("event_name").isin(*funnel.steps))
-    marked = mark_pre_conversion(steps, funnel)
+    """First time each session reached each step, up to and including its first purchase."""
+    marked = mark_pre_conversion(events, funnel).where(F.col("event_name").isin(*funnel.steps))
     counted = F.col("is_model_event") | (
         (F.col("event_name") == F.lit(funnel.purchase))
         & (F.col("event_timestamp") == F.col("first_purchase_ts")))
@@ -184,8 +181,7 @@ def session_label(sessions_df: DataFrame, steps: DataFrame, funnel: FunnelSpec =
 
 def funnel_features(events: DataFrame, sessions_df: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
     """Per session: reach flags and seconds between first occurrences of adjacent steps."""
-    steps = events.where(F.col("event_name").isin(*funnel.steps) & F.col("user_pseudo_id").isNotNull())
-    marked = mark_pre_conversion(steps, funnel)
+    marked = mark_pre_conversion(events, funnel).where(F.col("event_name").isin(*funnel.steps) & F.col("user_pseudo_id").isNotNull())
     pre = F.col("is_model_event")
     firsts = marked.groupBy(*K).agg(
         *[F.min(F.when(pre & (F.col("event_name") == F.lit(s)), F.col("event_timestamp"))).alias(f"{s}_ts")
@@ -206,9 +202,7 @@ def funnel_features(events: DataFrame, sessions_df: DataFrame, funnel: FunnelSpe
 
 def items_session(events: DataFrame, sessions_df: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
     """Per session: counts, prices and quantities of items in pre-purchase events."""
-    with_items = events.where((F.size("items") > 0) | F.col("event_name").isin(funnel.purchase))
-    marked = mark_pre_conversion(with_items.where(F.col("user_pseudo_id").isNotNull()), funnel)
-    rows = (marked.where("is_model_event")
+    rows = (mark_pre_conversion(events, funnel).where("is_model_event AND user_pseudo_id IS NOT NULL")
             .select(*K, "event_timestamp", F.explode("items").alias("it")))
     it = F.col("it")
     agg = rows.groupBy(*K).agg(

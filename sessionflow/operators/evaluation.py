@@ -57,71 +57,74 @@ def evaluation_predictions(model_rows: DataFrame, split: DataFrame, current_scor
     return rows.join(scores, K, "inner").select(*K, "data_split", "model", "y_purchase", "score")
 
 
-def _score_counts(preds: DataFrame, by: list[str]) -> DataFrame:
-    return preds.groupBy(*by, "score").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("y_purchase").cast("bigint").alias("pos"))
-
-
 def _group_totals(preds: DataFrame, by: list[str]) -> DataFrame:
     return preds.groupBy(*by).agg(F.count(F.lit(1)).alias("n_obs"),
                                   F.sum("y_purchase").cast("bigint").alias("n_positive"))
 
 
-def _cumulative(preds: DataFrame, by: list[str]) -> DataFrame:
+def ranked_predictions(preds: DataFrame, by: list[str] = BY) -> DataFrame:
+    """Rows with their rank in the group (score descending, then session key) and hits so far.
+
+    All score metrics follow from this table. Rows that are already ranked come back as they are, so a stored
+    copy serves every metric and predictions are sorted once.
+    """
+    if "position" in preds.columns:
+        return preds
+    return running_totals(preds, by, [F.desc("score"), *K],
+                          {"position": F.lit(1).cast("bigint"), "hits": F.col("y_purchase").cast("bigint")})
+
+
+def _thresholds(preds: DataFrame, by: list[str]) -> DataFrame:
     """One row per distinct score with counts at and at-or-above it."""
-    counts = _score_counts(preds, by)
-    cum = running_totals(counts, by, [F.desc("score")], {"cum_n": "n", "cum_pos": "pos"})
-    # Group totals: a handful of rows, one per (split, model).
-    return cum.join(F.broadcast(_group_totals(preds, by)), by, "inner")
+    return ranked_predictions(preds, by).groupBy(*by, "score").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y_purchase").cast("bigint").alias("pos"),
+        F.max("position").alias("cum_n"), F.max("hits").alias("cum_pos"))
 
 
 def pr_curve(preds: DataFrame, by: list[str] = BY) -> DataFrame:
     """Precision and recall at each distinct score, plus an end point with no threshold."""
-    cum = _cumulative(preds, by)
-    points = cum.select(
+    totals = _group_totals(preds, by)  # a handful of rows, one per (split, model)
+    points = _thresholds(preds, by).join(F.broadcast(totals), by, "inner").select(
         *by, F.col("score").alias("threshold"), F.col("cum_n").alias("n_selected"),
         F.col("cum_pos").alias("n_hits"),
         (F.col("cum_pos") / F.col("cum_n")).alias("precision"),
         F.when(F.col("n_positive") > 0, F.col("cum_pos") / F.col("n_positive")).otherwise(F.lit(1.0)).alias("recall"))
-    ends = preds.select(*by).distinct().select(
+    ends = totals.select(
         *by, F.lit(None).cast("double").alias("threshold"), F.lit(0).cast("bigint").alias("n_selected"),
         F.lit(0).cast("bigint").alias("n_hits"), F.lit(1.0).alias("precision"), F.lit(0.0).alias("recall"))
     return points.unionByName(ends)
 
 
+def score_metrics(preds: DataFrame, by: list[str] = BY) -> DataFrame:
+    """Step-wise average precision, area under the ROC curve and Brier score in one pass over the distinct scores.
+
+    Average precision is NULL without positives, the area with a single class. Ties count half in the area.
+    """
+    pos, neg, above = F.col("pos"), F.col("n") - F.col("pos"), F.col("cum_n") - F.col("cum_pos")
+    sums = _thresholds(preds, by).groupBy(*by).agg(
+        F.sum(pos).alias("p"), F.sum(neg).alias("q"), F.sum(pos * F.col("cum_pos") / F.col("cum_n")).alias("steps"),
+        # Negatives that no positive beats: those above it, and half of those beside it.
+        F.sum(pos.cast("double") * (above - neg / 2.0)).alias("lost"),
+        F.sum(pos * F.pow(F.col("score") - 1, 2) + neg * F.pow("score", 2)).alias("squares"))
+    pairs = F.col("p").cast("double") * F.col("q")
+    return sums.select(*by, F.when(F.col("p") > 0, F.col("steps") / F.col("p")).alias("pr_auc"),
+                       F.when(pairs > 0, (pairs - F.col("lost")) / pairs).alias("roc_auc"),
+                       (F.col("squares") / (F.col("p") + F.col("q"))).alias("brier_score"))
+
+
 def average_precision(preds: DataFrame, by: list[str] = BY) -> DataFrame:
-    """Step-wise average precision; NULL for a group without positives."""
-    cum = _cumulative(preds, by)
-    return cum.groupBy(*by).agg(
-        F.when(F.first("n_positive") > 0,
-               F.sum(F.col("pos") * (F.col("cum_pos") / F.col("cum_n"))) / F.first("n_positive"))
-        .alias("pr_auc"))
+    return score_metrics(preds, by).select(*by, "pr_auc")
 
 
 def roc_auc(preds: DataFrame, by: list[str] = BY) -> DataFrame:
-    """Area under the ROC curve with ties counted half; NULL with a single class."""
-    cum = _cumulative(preds, by)
-    neg = F.col("n") - F.col("pos")
-    n_neg = F.col("n_obs") - F.col("n_positive")
-    below = n_neg - (F.col("cum_n") - F.col("cum_pos"))
-    agg = cum.groupBy(*by).agg(
-        F.sum(F.col("pos").cast("double") * (below + neg / 2.0)).alias("_area"),
-        F.first("n_positive").alias("_p"), F.first(n_neg).alias("_q"))
-    return agg.select(*by, F.when((F.col("_p") > 0) & (F.col("_q") > 0),
-                                  F.col("_area") / (F.col("_p").cast("double") * F.col("_q"))).alias("roc_auc"))
+    return score_metrics(preds, by).select(*by, "roc_auc")
 
 
 def brier_score(preds: DataFrame, by: list[str] = BY) -> DataFrame:
-    """Mean squared difference between score and label."""
+    """Mean squared difference between score and label; needs no order, so any predictions will do."""
     return preds.groupBy(*by).agg(F.avg(F.pow(F.col("score") - F.col("y_purchase"), 2)).alias("brier_score"))
 
 
-def ranked_predictions(preds: DataFrame, by: list[str] = BY) -> DataFrame:
-    """Rows with their rank in the group (score descending, then session key) and hits so far."""
-    return running_totals(preds, by, [F.desc("score"), *K],
-                          {"position": F.lit(1).cast("bigint"), "hits": F.col("y_purchase").cast("bigint")})
-
-
 def _cutoff_rows(totals: DataFrame, fracs, counts) -> DataFrame:
     n = F.col("n_obs")
     specs = [F.struct(F.lit(f"top_{int(round(f * 100))}pct").alias("cutoff_label"), F.lit("share").alias("cutoff_type"),
@@ -157,10 +160,8 @@ def ranking_cutoffs(preds: DataFrame, fracs=SHARE_CUTOFFS, counts=COUNT_CUTOFFS,
 
 def model_comparison(preds: DataFrame, top_frac: float = 0.05, by: list[str] = BY) -> DataFrame:
     """Counts, prevalence, PR-AUC, ROC-AUC, Brier score and top-share metrics per split and model."""
-    cut = ranking_cutoffs(preds, fracs=(top_frac,), counts=(), by=by)
-    out = (cut.join(average_precision(preds, by), by, "left")
-           .join(roc_auc(preds, by), by, "left")
-           .join(brier_score(preds, by), by, "left"))
+    ranked = ranked_predictions(preds, by)
+    out = ranking_cutoffs(ranked, fracs=(top_frac,), counts=(), by=by).join(score_metrics(ranked, by), by, "left")
     return out.select("split", *by, "n_obs", "n_positive", "prevalence", "pr_auc", "roc_auc", "brier_score",
                       F.lit(float(top_frac)).alias("top_frac"), "k_n", "precision_at_k", "recall_at_k",
                       "lift_at_k", "model_display_name")

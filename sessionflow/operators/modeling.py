@@ -1,22 +1,23 @@
 """Purchase-propensity modelling with MLlib: model table, time split, preprocessing,
 class-balanced logistic and boosted-tree fits, sigmoid calibration and importances.
 
-Only fitted parameters (medians, scales, category levels, coefficients,
-trees) reach the Spark driver; every pass over sessions is a distributed job.
+Only fitted parameters (medians, scales, coefficients, trees) reach the
+Spark driver; category levels stay in a table, and every pass over sessions is a distributed job.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sessionflow.functions.ranking import running_totals
+from sessionflow.functions.ranking import row_positions, running_totals
 from sessionflow.functions.columns import SESSION_KEY, clean_label, positive_ratio
 from sessionflow.functions.funnel import FUNNEL
 
@@ -109,49 +110,58 @@ def split_summary(rows: DataFrame, split: DataFrame) -> DataFrame:
         "n_sessions", "n_purchases", positive_ratio("n_purchases", "n_sessions").alias("purchase_rate"))
 
 
-# Encoded name of an empty category value (attribute names may not be empty).
-EMPTY_LEVEL = "(empty)"
-
-
 @dataclass
 class Preprocessing:
-    """Fitted imputation values, scale factors and category levels."""
+    """Fitted imputation values, scale factors and category levels.
+
+    ``levels`` is a table ``feature, level, idx`` with the most frequent level of each feature first. However many
+    levels there are, rows meet them in joins; only their number and the top one are known here.
+    """
 
     numeric: list[str]
     categorical: list[str]
+    levels: DataFrame
     medians: dict[str, float | None] = field(default_factory=dict)
     scales: dict[str, float] = field(default_factory=dict)
     modes: dict[str, str | None] = field(default_factory=dict)
     n_levels: dict[str, int] = field(default_factory=dict)
 
-    def impute(self, df: DataFrame) -> DataFrame:
-        """Fill missing values; an empty category gets a visible name the encoder accepts."""
-        fills = {c: F.coalesce(F.col(c).cast("double"), F.lit(self.medians.get(c)).cast("double"))
-                 for c in self.numeric}
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Fill missing numbers and add ``{c}__idx`` for each category ``c``; an unseen level gets the number of levels.
+
+        Spark broadcasts the levels of a feature only while they are few.
+        """
+        out = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(self.medians[c]).cast("double")) for c in self.numeric})
         for c in self.categorical:
-            v = F.coalesce(F.col(c), F.lit(self.modes.get(c)))
-            fills[c] = F.when(v == F.lit(""), F.lit(EMPTY_LEVEL)).otherwise(v)
-        return df.withColumns(fills)
+            known = self.levels.where(F.col("feature") == c).select(F.col("level").alias(f"{c}__level"), F.col("idx").alias(f"{c}__idx"))
+            out = out.join(known, F.coalesce(F.col(c), F.lit(self.modes[c])) == F.col(f"{c}__level"), "left").drop(f"{c}__level")
+        return out.withColumns({f"{c}__idx": F.coalesce(f"{c}__idx", F.lit(self.n_levels[c])).cast("double") for c in self.categorical})
 
-    def scaled(self, df: DataFrame) -> DataFrame:
-        """Impute, then divide numeric features by their scale (no centring)."""
-        out = self.impute(df)
-        return out.withColumns({c: F.col(c) / F.lit(self.scales.get(c, 1.0)) for c in self.numeric})
+    def scaled(self, encoded: DataFrame) -> DataFrame:
+        """Divide the numeric features of encoded rows by their scale (no centring)."""
+        return encoded.withColumns({c: F.col(c) / F.lit(self.scales[c]) for c in self.numeric})
 
     def stats(self, spark) -> DataFrame:
-        rows = [(c, "numeric", self.medians.get(c), self.scales.get(c), None, None) for c in self.numeric]
-        rows += [(c, "categorical", None, None, self.modes.get(c), self.n_levels.get(c)) for c in self.categorical]
+        rows = [(c, "numeric", self.medians[c], self.scales[c], None, None) for c in self.numeric]
+        rows += [(c, "categorical", None, None, self.modes[c], self.n_levels[c]) for c in self.categorical]
         return spark.createDataFrame(
             rows, "feature string, kind string, impute_number double, scale double, impute_text string, n_levels bigint")
 
 
+def _value_counts(df: DataFrame, columns: list[str], type_name: str) -> DataFrame:
+    """``feature, value, n`` of all non-null values of the columns."""
+    if not columns:
+        return df.sparkSession.createDataFrame([], f"feature string, value {type_name}, n bigint")
+    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast(type_name).alias("value")) for c in columns])
+    return df.select(F.inline(pairs)).where("value is not null").groupBy("feature", "value").agg(F.count("*").alias("n"))
+
+
 def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Median of each numeric column, nulls left out.
 
     Values are counted first and the counts added up in order across chunks, so no task holds a column.
     """
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in columns])
-    counts = df.select(F.inline(pairs)).where("value is not null").groupBy("feature", "value").agg(F.count("*").alias("n"))
+    counts = _value_counts(df, columns, "double")
     upto = running_totals(counts, ["feature"], ["value"], {"upto": "n"})
     total = counts.groupBy("feature").agg(F.sum("n").alias("total"))
     # The lower and upper middle values; they coincide for an odd count.
@@ -162,31 +172,30 @@ def exact_medians(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     return dict.fromkeys(columns) | {r.feature: (r.v0 + r.v1) / 2 for r in found}
 
 
-def exact_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
-    """Most frequent value of each text column, nulls left out; ties go to the smallest."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in columns])
-    counts = df.select(F.inline(pairs)).where("value is not null").groupBy("feature", "value").agg(F.count("*").alias("n"))
-    found = counts.groupBy("feature").agg(F.min(F.struct((-F.col("n")).alias("n"), "value")).alias("top")).collect()
-    return dict.fromkeys(columns) | {r.feature: r.top.value for r in found}
-
-
-def fit_preprocessing(train: DataFrame, numeric: list[str] = NUMERIC,
-                      categorical: list[str] = CATEGORICAL) -> Preprocessing:
-    """Medians and modes, then population deviations and level counts after imputing, on train rows."""
-    first = {**exact_medians(train, numeric), **exact_modes(train, categorical)}
-    pre = Preprocessing(numeric, categorical,
-                        medians={c: first[c] for c in numeric},
-                        modes={c: first[c] for c in categorical})
-    imputed = train.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(pre.medians[c]).cast("double"))
-                                 for c in numeric}).withColumns(
-        {c: F.coalesce(F.col(c), F.lit(pre.modes[c])) for c in categorical})
-    second = imputed.agg(
-        *[F.stddev_pop(c).alias(f"s_{c}") for c in numeric],
-        *[F.count_distinct(c).alias(f"l_{c}") for c in categorical]).first()
-    for c in numeric:
-        s = second[f"s_{c}"]
-        pre.scales[c] = s if s is not None and s == s and s > 0 else 1.0
-    pre.n_levels = {c: int(second[f"l_{c}"]) for c in categorical}
+def category_levels(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``feature, level, idx`` of all non-null values, the most frequent first and ties in text order."""
+    ranked = row_positions(_value_counts(df, columns, "string"), ["feature"], [F.desc("n"), "value"])
+    return ranked.select("feature", F.col("value").alias("level"), (F.col("position") - 1).alias("idx"))
+
+
+def exact_modes(levels: DataFrame, columns: list[str]) -> dict[str, str | None]:
+    """Most frequent value of each column; ties go to the smallest."""
+    return dict.fromkeys(columns) | {r.feature: r.level for r in levels.where("idx = 0").collect()}
+
+
+def fit_preprocessing(train: DataFrame, numeric: list[str] = NUMERIC, categorical: list[str] = CATEGORICAL,
+                      keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> Preprocessing:
+    """Medians, category levels and population deviations after imputing, all of the train rows.
+
+    ``keep`` may store the table of levels, which several later steps read.
+    """
+    levels = keep(category_levels(train, categorical))
+    counts = {r.feature: r.n for r in levels.groupBy("feature").agg(F.count("*").alias("n")).collect()}
+    pre = Preprocessing(numeric, categorical, levels, medians=exact_medians(train, numeric), modes=exact_modes(levels, categorical),
+                        n_levels=dict.fromkeys(categorical, 0) | counts)
+    filled = [F.coalesce(F.col(c).cast("double"), F.lit(pre.medians[c]).cast("double")) for c in numeric]
+    found = train.agg(F.count("*"), *[F.stddev_pop(v) for v in filled]).first()[1:]
+    pre.scales = {c: s if s is not None and s == s and s > 0 else 1.0 for c, s in zip(numeric, found)}
     return pre
 
 
@@ -204,17 +213,11 @@ def with_weights(df: DataFrame, weights: dict[int, float], label: str = "y_purch
     return df.withColumn("class_weight", w)
 
 
-def encoder_stages(numeric: list[str], categorical: list[str]) -> list:
-    """Index and one-hot encode categories (unseen values encode as all zeros), then assemble."""
-    idx = [f"{c}__idx" for c in categorical]
+def vector_stages(numeric: list[str], categorical: list[str]) -> list:
+    """Stages from encoded rows to one ``features`` vector of the named columns. Unseen levels are all zeros."""
     vec = [f"{c}__ohe" for c in categorical]
-    stages = []
-    if categorical:
-        stages.append(StringIndexer(inputCols=categorical, outputCols=idx, handleInvalid="keep",
-                                    stringOrderType="frequencyDesc"))
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True, handleInvalid="keep"))
-    stages.append(VectorAssembler(inputCols=[*numeric, *vec], outputCol="features", handleInvalid="keep"))
-    return stages
+    one_hot = [OneHotEncoder(inputCols=[f"{c}__idx" for c in categorical], outputCols=vec, dropLast=True, handleInvalid="keep")] if vec else []
+    return [*one_hot, VectorAssembler(inputCols=[*numeric, *vec], outputCol="features", handleInvalid="keep")]
 
 
 @dataclass
@@ -232,27 +235,23 @@ class BoostedSettings:
 
 
 def fit_logistic(train: DataFrame, pre: Preprocessing, weights: dict[int, float]) -> PipelineModel:
-    """Class-balanced logistic regression on scaled, encoded training features.
+    """Class-balanced logistic regression on the scaled features of encoded training rows.
 
     The L2 strength matches a unit inverse-regularisation constant on the
     summed loss: ``regParam = 1 / sum(weights)``.
     """
     data = with_weights(pre.scaled(train), weights)
-    total = sum(weights.get(k, 0) * v for k, v in
-                {r["y_purchase"]: r["n"] for r in
-                 train.groupBy("y_purchase").agg(F.count(F.lit(1)).alias("n")).collect()}.items())
+    total = data.agg(F.sum("class_weight")).first()[0] or 0.0
     lr = LogisticRegression(featuresCol="features", labelCol="y_purchase", weightCol="class_weight",
                             standardization=False, regParam=1.0 / max(total, 1.0), elasticNetParam=0.0,
                             maxIter=100, tol=1e-6)
-    return Pipeline(stages=[*encoder_stages(pre.numeric, pre.categorical), lr]).fit(data)
+    return Pipeline(stages=[*vector_stages(pre.numeric, pre.categorical), lr]).fit(data)
 
 
-def fit_boosted(train: DataFrame, validation: DataFrame, pre: Preprocessing, weights: dict[int, float],
+def fit_boosted(train: DataFrame, validation: DataFrame, numeric: list[str], categorical: list[str], weights: dict[int, float],
                 settings: BoostedSettings = BoostedSettings()) -> PipelineModel:
-    """Class-balanced gradient-boosted trees, stopping early on the validation week."""
-    rows = (pre.impute(train).withColumn("is_validation", F.lit(False))
-            .unionByName(pre.impute(validation).withColumn("is_validation", F.lit(True))))
-    rows = with_weights(rows, weights)
+    """Class-balanced gradient-boosted trees on the named features of encoded rows, stopping early on the validation week."""
+    rows = with_weights(train.withColumn("is_validation", F.lit(False)).unionByName(validation.withColumn("is_validation", F.lit(True))), weights)
     gbt = GBTClassifier(featuresCol="features", labelCol="y_purchase", weightCol="class_weight",
                         validationIndicatorCol="is_validation", maxIter=settings.max_iter,
                         maxDepth=settings.max_depth, stepSize=settings.step_size,
@@ -260,8 +259,8 @@ def fit_boosted(train: DataFrame, validation: DataFrame, pre: Preprocessing, wei
                         subsamplingRate=settings.subsampling_rate,
                         featureSubsetStrategy=settings.feature_subset,
                         validationTol=settings.validation_tol, seed=settings.seed)
-    # Levels and their order come from the training rows alone; the validation week only stops the trees.
-    encoder = Pipeline(stages=encoder_stages(pre.numeric, pre.categorical)).fit(pre.impute(train))
+    # The vector's layout comes from the training rows alone; the validation week only stops the trees.
+    encoder = Pipeline(stages=vector_stages(numeric, categorical)).fit(train)
     return PipelineModel(stages=[*encoder.stages, gbt.fit(encoder.transform(rows))])
 
 
@@ -304,19 +303,20 @@ def fit_sigmoid(scored: DataFrame, score_col: str = "raw_score", label: str = "y
     return SigmoidCalibration(a=-float(lr.coefficients[0]), b=-float(lr.intercept))
 
 
-def slot_names(model: PipelineModel, df: DataFrame) -> list[str]:
-    """Original feature name of each slot of the assembled vector, from its metadata."""
-    meta = model.transform(df.limit(0)).schema["features"].metadata["ml_attr"]["attrs"]
-    slots = []
-    for kind in ("numeric", "binary", "nominal"):
-        for a in meta.get(kind, []):
-            slots.append((a["idx"], a["name"]))
-    names = [n for _, n in sorted(slots)]
-    out = []
-    for n in names:
-        base = n.split("__ohe")[0] if "__ohe" in n else n
-        out.append(base)
-    return out
+def slot_names(model: PipelineModel, encoded: DataFrame) -> list[tuple[str, int | None]]:
+    """Feature of each slot of the assembled vector, and the index of its level for a category."""
+    meta = model.transform(encoded.limit(0)).schema["features"].metadata["ml_attr"]["attrs"]
+    slots = sorted((a["idx"], a["name"]) for kind in meta.values() for a in kind)
+    parts = [name.partition("__ohe_") for _, name in slots]
+    return [(feature, int(level) if found else None) for feature, found, level in parts]
+
+
+def coefficients(model: PipelineModel, encoded: DataFrame, levels: DataFrame) -> DataFrame:
+    """``feature, level, coefficient`` of a logistic model, with its intercept."""
+    lr = model.stages[-1]
+    rows = [(*slot, float(c)) for slot, c in zip(slot_names(model, encoded), lr.coefficients.toArray())]
+    slots = encoded.sparkSession.createDataFrame([*rows, ("(intercept)", None, float(lr.intercept))], "feature string, idx bigint, coefficient double")
+    return slots.join(levels, ["feature", "idx"], "left").select("feature", "level", "coefficient")
 
 
 def grouped_importance(model: PipelineModel, df: DataFrame) -> DataFrame:
@@ -324,8 +324,7 @@ def grouped_importance(model: PipelineModel, df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     trees = model.stages[-1]
     importances = trees.featureImportances.toArray().tolist()
-    names = slot_names(model, df)
-    rows = [(names[i], float(v)) for i, v in enumerate(importances)]
+    rows = [(feature, float(v)) for (feature, _), v in zip(slot_names(model, df), importances)]
     slots = spark.createDataFrame(rows, "feature string, importance double")
     groups = spark.createDataFrame([(f, g[1]) for f, g in FEATURE_GROUPS.items()], "feature string, feature_group string")
     agg = slots.join(groups, "feature", "left").groupBy(

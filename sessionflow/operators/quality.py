@@ -5,7 +5,9 @@ Each check reduces to a small result table; none collects session-level data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.columns import SESSION_KEY, positive_ratio
@@ -70,16 +72,10 @@ TABLE_NOTES = {
 }
 
 
-def table_counts(tables: dict[str, DataFrame], notes: dict[str, tuple[str, str]] = TABLE_NOTES) -> DataFrame:
-    """Rows and columns per table, with grain and purpose."""
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(
-        F.lit(name).alias("table_name"), "n_rows", F.lit(len(df.columns)).alias("n_columns"),
-        F.lit(notes.get(name, ("", ""))[0]).alias("grain"), F.lit(notes.get(name, ("", ""))[1]).alias("purpose"))
-        for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def table_dictionary(spark: SparkSession, sizes: dict[str, tuple[int, int]], notes: dict[str, tuple[str, str]] = TABLE_NOTES) -> DataFrame:
+    """Known rows and columns of each table, with grain and purpose."""
+    rows = [(name, *size, *notes.get(name, ("", ""))) for name, size in sizes.items()]
+    return spark.createDataFrame(rows, "table_name string, n_rows bigint, n_columns int, grain string, purpose string")
 
 
 def duplicate_keys(df: DataFrame, keys: list, name: str) -> DataFrame:
@@ -91,21 +87,34 @@ def duplicate_keys(df: DataFrame, keys: list, name: str) -> DataFrame:
         (F.col("n_rows_in_groups") - F.col("n_duplicate_groups")).alias("n_surplus_rows"))
 
 
-def key_alignment(left: DataFrame, right: DataFrame, name: str, keys: list[str] = K) -> DataFrame:
-    """Distinct keys on each side, missing and extra keys, with NULLs comparing equal."""
+def _key_fingerprint(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Number of distinct keys and two sums over their hashes. Equal key sets agree in all three; others practically never do."""
+    parts = [*keys, *[F.col(k).isNull() for k in keys]]  # a hash alone skips nulls
+    hashed = df.select(*keys).distinct().select(F.xxhash64(*parts).alias("a"), F.xxhash64(F.lit(1), *parts).alias("b"))
+    return hashed.agg(F.count("*").alias("n"), F.bit_xor("a").alias("a"), F.sum(F.col("b").cast("decimal(38,0)")).alias("b"))
+
+
+def _key_differences(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     lk = left.select(*keys).distinct().withColumn("_l", F.lit(True))
     rk = right.select(*keys).distinct().withColumn("_r", F.lit(True))
-    cond = None
-    for k in keys:
-        c = lk[k].eqNullSafe(rk[k])
-        cond = c if cond is None else cond & c
-    full = lk.join(rk, cond, "full")
-    agg = full.agg(F.count_if(F.col("_l").isNotNull()).alias("n_left_keys"),
-                   F.count_if(F.col("_r").isNotNull()).alias("n_right_keys"),
-                   F.count_if(F.col("_r").isNull()).alias("n_missing"),
-                   F.count_if(F.col("_l").isNull()).alias("n_extra"))
-    return agg.select(F.lit(name).alias("table_name"), "n_left_keys", "n_right_keys", "n_missing", "n_extra",
-                      ((F.col("n_missing") == 0) & (F.col("n_extra") == 0)).alias("aligned"))
+    same = reduce(Column.__and__, (lk[k].eqNullSafe(rk[k]) for k in keys))
+    return lk.join(rk, same, "full").agg(F.count("_l").alias("n_left_keys"), F.count("_r").alias("n_right_keys"),
+                                         F.count_if(F.col("_r").isNull()).alias("n_missing"), F.count_if(F.col("_l").isNull()).alias("n_extra"))
+
+
+def key_alignment(left: DataFrame, tables: dict[str, DataFrame], keys: list[str] = K) -> DataFrame:
+    """Distinct keys of ``left`` and of each table, and the missing and extra ones. NULLs compare equal.
+
+    Fingerprints of the keys are compared first; only tables whose keys differ are joined with ``left``.
+    """
+    prints = reduce(DataFrame.unionByName, [_key_fingerprint(df, keys).withColumn("i", F.lit(i)) for i, df in enumerate([left, *tables.values()])])
+    found = {r.i: (r.n, r.a, r.b) for r in prints.collect()}  # one row per table
+    rows = []
+    for i, (name, df) in enumerate(tables.items(), 1):
+        counts = (found[0][0], found[i][0], 0, 0) if found[i] == found[0] else tuple(_key_differences(left, df, keys).first())
+        rows.append((name, *counts, counts[2:] == (0, 0)))
+    return left.sparkSession.createDataFrame(
+        rows, "table_name string, n_left_keys bigint, n_right_keys bigint, n_missing bigint, n_extra bigint, aligned boolean")
 
 
 def funnel_reach_totals(features: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
@@ -133,20 +142,16 @@ def funnel_monotonicity(df: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame
     return agg.select(F.inline(rows)).withColumn("monotonic", F.col("n_violations") == 0)
 
 
-def curated_audit(counts: dict[str, DataFrame], duplicates: DataFrame, alignment: DataFrame,
+def curated_audit(counts: dict[str, int], duplicates: DataFrame, alignment: DataFrame,
                   leakage: DataFrame, reach: DataFrame) -> DataFrame:
-    """One-row report: equal grain, unique keys, alignment, leakage and funnel checks."""
-    c = None
-    for name, df in counts.items():
-        one = df.agg(F.count(F.lit(1)).alias(name))
-        c = one if c is None else c.crossJoin(one)
+    """One-row report: row ``counts``, equal grain, unique keys, alignment, leakage and funnel checks."""
     dup = duplicates.agg(
         (F.sum(F.when(F.col("table_name") == "sessions", F.col("n_surplus_rows")).otherwise(0)) == 0)
         .alias("session_keys_unique"),
         (F.sum(F.when(F.col("table_name") == "purchase_orders", F.col("n_surplus_rows")).otherwise(0)) == 0)
         .alias("order_keys_unique"))
     ali = alignment.agg(F.min(F.col("aligned").cast("int")).cast("boolean").alias("all_tables_aligned"))
-    out = (c.crossJoin(dup).crossJoin(ali)
+    out = (dup.withColumns({name: F.lit(n).cast("bigint") for name, n in counts.items()}).crossJoin(ali)
            .crossJoin(leakage.select(F.col("passed").alias("leakage_passed")))
            .crossJoin(reach.select(F.col("non_increasing_through_payment").alias("funnel_non_increasing"))))
     out = out.withColumn("same_session_grain",

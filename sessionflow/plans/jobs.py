@@ -70,10 +70,10 @@ def build_fact_funnel_weekly(spark, source_dir, **settings) -> DataFrame:
 def curated_tables_refresh(spark, source_dir, **settings) -> DataFrame:
     """Rebuild all nine curated tables and the three audits; return the table dictionary."""
     w = _work(spark, source_dir, reuse=False, **settings)
-    tables = w.curated_tables()
+    dictionary = w.table_dictionary
     w.events_quality
     w.curated_audit
-    return w.store.save_record(quality.table_counts(tables), "table_dictionary")
+    return dictionary
 
 
 # Funnel diagnostics and issues ---------------------------------------------
@@ -156,11 +156,11 @@ def evaluation_predictions(spark, source_dir, **settings) -> DataFrame:
 
 
 def average_precision(spark, source_dir, **settings) -> DataFrame:
-    return evaluation.average_precision(_work(spark, source_dir, **settings).predictions)
+    return evaluation.average_precision(_work(spark, source_dir, **settings).ranked_predictions)
 
 
 def roc_auc(spark, source_dir, **settings) -> DataFrame:
-    return evaluation.roc_auc(_work(spark, source_dir, **settings).predictions)
+    return evaluation.roc_auc(_work(spark, source_dir, **settings).ranked_predictions)
 
 
 def brier_score(spark, source_dir, **settings) -> DataFrame:
@@ -168,7 +168,7 @@ def brier_score(spark, source_dir, **settings) -> DataFrame:
 
 
 def pr_curve(spark, source_dir, **settings) -> DataFrame:
-    return evaluation.pr_curve(_work(spark, source_dir, **settings).predictions)
+    return evaluation.pr_curve(_work(spark, source_dir, **settings).ranked_predictions)
 
 
 def model_comparison_metrics(spark, source_dir, **settings) -> DataFrame:
@@ -218,14 +218,9 @@ def feature_preprocessing_stats(spark, source_dir, **settings) -> DataFrame:
 
 
 def fit_logistic_baseline(spark, source_dir, **settings) -> DataFrame:
-    """Fit the logistic baseline; return its coefficients by encoded feature slot."""
+    """Fit the logistic baseline; return its coefficient for each feature and category level."""
     run = PropensityRun(_work(spark, source_dir, **settings))
-    model = run.logistic
-    names = modeling.slot_names(model, run.preprocessing.scaled(run.train))
-    lr = model.stages[-1]
-    rows = [(n, float(c)) for n, c in zip(names, lr.coefficients.toArray().tolist())]
-    rows.append(("(intercept)", float(lr.intercept)))
-    return spark.createDataFrame(rows, "feature string, coefficient double")
+    return modeling.coefficients(run.logistic, run.rows, run.preprocessing.levels)
 
 
 def fit_boosted_trees(spark, source_dir, **settings) -> DataFrame:
@@ -408,8 +403,7 @@ def leakage_validation(spark, source_dir, **settings) -> DataFrame:
 
 
 def table_row_counts(spark, source_dir, **settings) -> DataFrame:
-    w = _work(spark, source_dir, **settings)
-    return w.store.save_record(quality.table_counts({n: getattr(w, n) for n in CURATED_TABLES}), "table_dictionary")
+    return _work(spark, source_dir, **settings).table_dictionary
 
 
 def duplicate_keys(spark, source_dir, **settings) -> DataFrame:

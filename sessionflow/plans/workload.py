@@ -12,11 +12,14 @@ from sessionflow.functions.funnel import FUNNEL, FunnelSpec
 from sessionflow.operators import channels, curated, diagnostics, evaluation, modeling, quality, review
 from sessionflow.session import shared_dir
 from sessionflow.sources.events import DEFAULT_END, DEFAULT_START, WEB_EVENTS_SCHEMA, scan_events, scan_scores
-from sessionflow.sources.store import TableStore
+from sessionflow.sources.store import StoredTable, TableStore
 
 
-# Paths of stored tables built in this process by (application, store, inputs, table name).
-_BUILT: dict[tuple, str] = {}
+# Stored tables built in this process by (application, store, inputs, table name).
+_BUILT: dict[tuple, StoredTable] = {}
+
+#: Input bytes behind each bucket of the session tables, at most.
+BUCKET_BYTES = 1 << 26
 
 
 class Workload:
@@ -26,11 +29,13 @@ class Workload:
     Each curated table is built the first time it is asked for, written to
     the store (as its newest version) and read back, so every later
     stage of the run shares one stored copy instead of recomputing it.
+    Tables with one or a few rows per session are bucketed by the session
+    key, so they join without a shuffle.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, store: TableStore | None = None,
                  start: str = DEFAULT_START, end: str = DEFAULT_END, funnel: FunnelSpec = FUNNEL,
-                 min_sessions: int = 100, top_n_issues: int = 3, reuse: bool = True):
+                 min_sessions: int = 100, top_n_issues: int = 3, reuse: bool = True, database: str = "sessionflow"):
         self.spark = spark
         self.min_sessions = min_sessions
         self.top_n_issues = top_n_issues
@@ -40,36 +45,44 @@ class Workload:
         self.reuse = reuse
         settings = (self.source_dir, start, end, funnel.steps, min_sessions, top_n_issues)
         self.tag = hashlib.sha1(repr(settings).encode()).hexdigest()[:16]
-        self.store = store or TableStore(spark, f"{shared_dir(spark)}/tables/{self.tag}")
-        self._inputs = None
+        buckets = 1 + sum(size for _, size, _ in self.input_files) // BUCKET_BYTES
+        self.store = store or TableStore(spark, f"{shared_dir(spark)}/tables/{self.tag}", database, buckets)
 
-    def input_fingerprint(self) -> str:
+    @cached_property
+    def input_files(self) -> list[tuple[str, int, int]]:
         """Names, sizes and modification times of the input files, read through Hadoop."""
-        if self._inputs is None:
-            sc = self.spark.sparkContext
-            jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
-            parts = []
-            for name in ("web_events", "propensity_scores", "channel_rules", "action_playbook", "review_groups"):
-                path = jvm.org.apache.hadoop.fs.Path(self.source(name))
-                fs = path.getFileSystem(conf)
-                if not fs.exists(path):
-                    continue
-                found = fs.listFiles(path, True)  # files in date folders too
-                while found.hasNext():
-                    st = found.next()
-                    parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
-            self._inputs = hashlib.sha1(repr(sorted(parts)).encode()).hexdigest()
-        return self._inputs
-
-    def _stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        sc = self.spark.sparkContext
+        jvm, conf = sc._jvm, sc._jsc.hadoopConfiguration()
+        parts = []
+        for name in ("web_events", "propensity_scores", "channel_rules", "action_playbook", "review_groups"):
+            path = jvm.org.apache.hadoop.fs.Path(self.source(name))
+            fs = path.getFileSystem(conf)
+            if not fs.exists(path):
+                continue
+            found = fs.listFiles(path, True)  # files in date folders too
+            while found.hasNext():
+                st = found.next()
+                parts.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+        return sorted(parts)
+
+    def input_fingerprint(self) -> str:
+        return hashlib.sha1(repr(self.input_files).encode()).hexdigest()
+
+    def _stored(self, name: str, build: Callable[[], DataFrame], bucket_by: list[str] | None = None) -> DataFrame:
         """The stored table ``name``: reused when this application already built it from
         identical inputs and settings, otherwise built, written and recorded."""
         key = (self.spark.sparkContext.applicationId, self.store.root, self.input_fingerprint(), name)
         if self.reuse and key in _BUILT:
-            return self.spark.read.parquet(_BUILT[key])
-        out = self.store.write(build(), name)
-        _BUILT[key] = self.store.newest[name]
-        return out
+            self.store.newest[name] = _BUILT[key]
+        else:
+            self.store.write(build(), name, bucket_by)
+            _BUILT[key] = self.store.newest[name]
+        return self.store.read(name)
+
+    def sizes(self, names: list[str]) -> dict[str, tuple[int, int]]:
+        """Rows and columns of stored tables, as counted while they were written."""
+        tables = {name: getattr(self, name) for name in names}
+        return {name: (self.store.newest[name].n_rows, len(df.columns)) for name, df in tables.items()}
 
     def source(self, name: str) -> str:
         return f"{self.source_dir}/{name}.parquet"
@@ -108,25 +121,30 @@ class Workload:
     def events_base(self) -> DataFrame:
         return self._stored("events_base", lambda: curated.events_base(self.raw_events))
 
+    @cached_property
+    def session_events(self) -> DataFrame:
+        """Events with a session id, marked as before their session's first purchase or not. The session tables read this copy."""
+        return self._stored("session_events", lambda: curated.mark_pre_conversion(self.events_base, self.funnel).select(*curated.MARKED_COLUMNS))
+
     @cached_property
     def sessions(self) -> DataFrame:
-        return self._stored("sessions", lambda: curated.sessions(self.events_base, self.funnel))
+        return self._stored("sessions", lambda: curated.sessions(self.session_events, self.funnel), curated.K)
 
     @cached_property
     def funnel_steps(self) -> DataFrame:
-        return self._stored("funnel_steps", lambda: curated.funnel_steps(self.events_base, self.funnel))
+        return self._stored("funnel_steps", lambda: curated.funnel_steps(self.session_events, self.funnel), curated.K)
 
     @cached_property
     def session_label(self) -> DataFrame:
-        return self._stored("session_label", lambda: curated.session_label(self.sessions, self.funnel_steps, self.funnel))
+        return self._stored("session_label", lambda: curated.session_label(self.sessions, self.funnel_steps, self.funnel), curated.K)
 
     @cached_property
     def funnel_features(self) -> DataFrame:
-        return self._stored("funnel_features", lambda: curated.funnel_features(self.events_base, self.sessions, self.funnel))
+        return self._stored("funnel_features", lambda: curated.funnel_features(self.session_events, self.sessions, self.funnel), curated.K)
 
     @cached_property
     def items_session(self) -> DataFrame:
-        return self._stored("items_session", lambda: curated.items_session(self.events_base, self.sessions, self.funnel))
+        return self._stored("items_session", lambda: curated.items_session(self.session_events, self.sessions, self.funnel), curated.K)
 
     @cached_property
     def purchase_orders(self) -> DataFrame:
@@ -174,11 +192,11 @@ class Workload:
     def model_table(self) -> DataFrame:
         rows = modeling.model_table(self.sessions, self.funnel_features, self.items_session, self.session_label,
                                     self.channel_labels)
-        return self._stored("model_table", lambda: rows)
+        return self._stored("model_table", lambda: rows, curated.K)
 
     @cached_property
     def time_split(self) -> DataFrame:
-        return self._stored("time_split", lambda: modeling.time_split(self.model_table))
+        return self._stored("time_split", lambda: modeling.time_split(self.model_table), curated.K)
 
     @cached_property
     def modelling_rows(self) -> DataFrame:
@@ -194,13 +212,18 @@ class Workload:
         preds = evaluation.evaluation_predictions(self.model_table, self.time_split, self.latest_scores)
         return self._stored("evaluation_predictions", lambda: preds)
 
+    @cached_property
+    def ranked_predictions(self) -> DataFrame:
+        """Predictions in score order with hits so far, which every score metric reads."""
+        return self._stored("ranked_predictions", lambda: evaluation.ranked_predictions(self.predictions))
+
     @cached_property
     def model_comparison(self) -> DataFrame:
-        return self._stored("model_comparison_metrics", lambda: evaluation.model_comparison(self.predictions))
+        return self._stored("model_comparison_metrics", lambda: evaluation.model_comparison(self.ranked_predictions))
 
     @cached_property
     def ranking_cutoffs(self) -> DataFrame:
-        return self._stored("ranking_cutoff_metrics", lambda: evaluation.ranking_cutoffs(self.predictions))
+        return self._stored("ranking_cutoff_metrics", lambda: evaluation.ranking_cutoffs(self.ranked_predictions))
 
     @cached_property
     def session_score_ranks(self) -> DataFrame:
@@ -248,11 +271,7 @@ class Workload:
 
     @cached_property
     def key_alignment(self) -> DataFrame:
-        out = None
-        for name in ["session_label", "funnel_features", "items_session"]:
-            part = quality.key_alignment(self.sessions, getattr(self, name), name)
-            out = part if out is None else out.unionByName(part)
-        return out
+        return quality.key_alignment(self.sessions, {name: getattr(self, name) for name in ("session_label", "funnel_features", "items_session")})
 
     @cached_property
     def funnel_reach_totals(self) -> DataFrame:
@@ -260,16 +279,16 @@ class Workload:
 
     @cached_property
     def curated_audit(self) -> DataFrame:
-        counts = {"n_sessions": self.sessions, "n_session_label": self.session_label,
-                  "n_funnel_features": self.funnel_features, "n_items_session": self.items_session,
-                  "n_orders": self.purchase_orders}
+        sizes = self.sizes(["sessions", "session_label", "funnel_features", "items_session", "purchase_orders"])
+        counts = dict(zip(["n_sessions", "n_session_label", "n_funnel_features", "n_items_session", "n_orders"], [n for n, _ in sizes.values()]))
         out = quality.curated_audit(counts, self.duplicate_keys, self.key_alignment, self.leakage_validation,
                                     self.funnel_reach_totals)
         return self.store.save_record(out, "gold_tables_sanity")
 
-    def curated_tables(self) -> dict[str, DataFrame]:
-        """All nine curated tables, built in dependency order."""
-        return {name: getattr(self, name) for name in CURATED_TABLES}
+    @cached_property
+    def table_dictionary(self) -> DataFrame:
+        """Rows, columns, grain and purpose of the nine curated tables."""
+        return self.store.save_record(quality.table_dictionary(self.spark, self.sizes(CURATED_TABLES)), "table_dictionary")
 
 
 CURATED_TABLES = ["events_base", "sessions", "funnel_steps", "session_label", "funnel_features",

@@ -4,41 +4,73 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sessionflow.sources.events import CSV_OPTIONS, PROPENSITY_SCORES_SCHEMA, read_table
 
 
+class StoredTable(NamedTuple):
+    table: str   # name in the catalog
+    n_rows: int  # counted while the table was written
+
+
+def point_name(spark: SparkSession, name: str, table: str) -> None:
+    """Let ``name`` (``database.table``) stand for the catalog table ``table`` from now on.
+
+    The name is a view, replaced in one step: a reader gets the old table or the new one. With a persistent
+    metastore, later applications find it too.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+
+
 class TableStore:
-    """A folder of Parquet tables.
+    """Parquet tables in a folder and a catalog database.
 
     Writing and reading back cuts the lineage, so later stages plan against
     a scan of the stored columns instead of the whole upstream job. Every
-    write goes to a folder of its own: a rebuild leaves earlier results
+    write makes a table of its own: a rebuild leaves earlier results
     readable, and a failed write leaves the last good table in use.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str = "sessionflow", buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.newest: dict[str, str] = {}
+        self.database = database
+        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.newest: dict[str, StoredTable] = {}
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}'")
 
     def new_path(self, name: str) -> str:
         return f"{self.root}/{name}/{uuid.uuid4().hex}"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-        """Store ``df`` as the newest version of table ``name`` and return the stored table."""
+    def write(self, df: DataFrame, name: str, bucket_by: list[str] | None = None) -> DataFrame:
+        """Store ``df`` as the newest version of table ``name`` and return the stored table.
+
+        Tables bucketed by the same columns lie in equally many buckets, so joins and groupings on them need no shuffle.
+        """
         path = self.new_path(name)
-        df.write.partitionBy(*(partition_by or [])).parquet(path)
-        self.newest[name] = path
+        table = f"{self.database}.{name.replace('/', '_')}_{path.rpartition('/')[2]}"
+        counted = Observation()
+        dealt = df.repartition(self.buckets, *bucket_by) if bucket_by else df
+        writer = dealt.observe(counted, F.count("*").alias("n")).write.format("parquet").option("path", path)
+        if bucket_by:
+            writer = writer.bucketBy(self.buckets, *bucket_by).sortBy(*bucket_by)
+        writer.saveAsTable(table)
+        self.newest[name] = StoredTable(table, counted.get["n"])
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
         """The newest version that this store has written."""
-        return self.spark.read.parquet(self.newest[name])
+        return self.spark.table(self.newest[name].table)
+
+    def publish(self, *names: str) -> None:
+        """Make the newest versions readable as ``database.name``."""
+        for name in names:
+            point_name(self.spark, f"{self.database}.{name}", self.newest[name].table)
 
     def save_record(self, df: DataFrame, name: str) -> DataFrame:
         """Save a small audit result under ``audits/`` and return the stored copy."""
