@@ -43,7 +43,7 @@ def rollup_funnel(fact: DataFrame, by: list[str]) -> DataFrame:
 
 def pivot_funnel(fact: DataFrame, by: list[str], funnel: FunnelSpec = FUNNEL) -> DataFrame:
     """One zero-filled count column per funnel step, even for steps never seen."""
-    wide = (fact.groupBy(*by).pivot("funnel_step", list(funnel.steps))
+    wide = (rollup_funnel(fact, by).groupBy(*by).pivot("funnel_step", list(funnel.steps))
             .agg(F.sum("n_sessions_reaching_step")))
     return wide.select(*by, *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in funnel.steps])
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,17 @@ def null_profile(df: DataFrame) -> DataFrame:
     return agg.select(F.inline(rows)).withColumn("all_null", F.col("null_rate") == 1.0)
 
 
+def data_dictionary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every column of the named tables with its place, type, and the table's rows and the column's nulls."""
+    parts = []
+    for name, df in tables.items():
+        counts = df.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(df.columns)])
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("column_position"), F.lit(kind).alias("data_type"),
+                     F.col("n").alias("n_rows"), F.col(f"_{i}").alias("n_nulls")) for i, (c, kind) in enumerate(df.dtypes)]))))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def value_counts(df: DataFrame, columns: list[str], n: int = 20) -> DataFrame:
     """Most frequent values per column with the distinct count; NULL and empty text are values."""
     stacked = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string")

@@ -76,26 +76,35 @@ def curated_tables_refresh(spark, source_dir, **settings) -> DataFrame:
     return dictionary
 
 
+def publish_curated_tables(spark, source_dir, **settings) -> DataFrame:
+    """Rebuild the nine curated tables, let the names ``database.table`` switch to them, and list their columns."""
+    w = _work(spark, source_dir, reuse=False, **settings)
+    for name in CURATED_TABLES:
+        getattr(w, name)
+    w.store.publish(*CURATED_TABLES)
+    return profiling.data_dictionary({name: spark.table(f"{w.store.database}.{name}") for name in CURATED_TABLES})
+
+
 # Funnel diagnostics and issues ---------------------------------------------
 
 def funnel_weekly_rates(spark, source_dir, **settings) -> DataFrame:
     return _work(spark, source_dir, **settings).funnel_weekly_rates
 
 
-def segment_step_metrics_weekly(spark, source_dir, min_sessions=100) -> DataFrame:
-    return _work(spark, source_dir, min_sessions=min_sessions).segment_step_metrics_weekly
+def segment_step_metrics_weekly(spark, source_dir, **settings) -> DataFrame:
+    return _work(spark, source_dir, **settings).segment_step_metrics_weekly
 
 
-def score_issues(spark, source_dir, min_sessions=100) -> DataFrame:
-    scored = _work(spark, source_dir, min_sessions=min_sessions).scored_issues
+def score_issues(spark, source_dir, **settings) -> DataFrame:
+    scored = _work(spark, source_dir, **settings).scored_issues
     return scored.select("week_start_date", "segment_type", "segment_value", "step_from", "step_to",
                          "estimated_lost_purchases", "conversion_gap", "impact_pct", "severity_pct",
                          "issue_score", "issue_label")
 
 
-def top_issues_weekly(spark, source_dir, min_sessions=100, n=3) -> DataFrame:
+def top_issues_weekly(spark, source_dir, n=3, **settings) -> DataFrame:
     """Raw events to the n best-scoring funnel drop-off issues per week."""
-    return _work(spark, source_dir, min_sessions=min_sessions, top_n_issues=n).top_issues_weekly
+    return _work(spark, source_dir, top_n_issues=n, **settings).top_issues_weekly
 
 
 def clean_dimensions(spark, source_dir, **settings) -> DataFrame:
@@ -106,13 +115,13 @@ def label_channels(spark, source_dir, **settings) -> DataFrame:
     return _work(spark, source_dir, **settings).channel_labels
 
 
-def rollup_sessions(spark, source_dir, by=("week_start_date", "device_category")) -> DataFrame:
-    fact = channels.clean_dimensions(_work(spark, source_dir).fact_sessions_weekly)
+def rollup_sessions(spark, source_dir, by=("week_start_date", "device_category"), **settings) -> DataFrame:
+    fact = channels.clean_dimensions(_work(spark, source_dir, **settings).fact_sessions_weekly)
     return diagnostics.rollup_sessions(fact, list(by))
 
 
-def pivot_funnel_steps(spark, source_dir, by=("week_start_date", "geo_country")) -> DataFrame:
-    w = _work(spark, source_dir)
+def pivot_funnel_steps(spark, source_dir, by=("week_start_date", "geo_country"), **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return diagnostics.pivot_funnel(channels.clean_dimensions(w.fact_funnel_weekly), list(by), w.funnel)
 
 
@@ -120,8 +129,8 @@ def funnel_reach_share(spark, source_dir, **settings) -> DataFrame:
     return diagnostics.funnel_reach_share(_work(spark, source_dir, **settings).funnel_weekly_rates)
 
 
-def largest_segments(spark, source_dir, n=8) -> DataFrame:
-    w = _work(spark, source_dir)
+def largest_segments(spark, source_dir, n=8, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
     return diagnostics.largest_segments(w.fact_sessions_weekly, w.channel_labels, n)
 
 
@@ -129,9 +138,8 @@ def device_transition_rates(spark, source_dir, **settings) -> DataFrame:
     return diagnostics.segment_transition_rates(_work(spark, source_dir, **settings).segment_step_metrics_weekly)
 
 
-def largest_losses(spark, source_dir, n=10, min_sessions=100) -> DataFrame:
-    return diagnostics.largest_losses(_work(spark, source_dir, min_sessions=min_sessions)
-                                      .segment_step_metrics_weekly, n)
+def largest_losses(spark, source_dir, n=10, **settings) -> DataFrame:
+    return diagnostics.largest_losses(_work(spark, source_dir, **settings).segment_step_metrics_weekly, n)
 
 
 def channel_label_volume(spark, source_dir, **settings) -> DataFrame:
@@ -282,8 +290,8 @@ def review_channel_mix(spark, source_dir, **settings) -> DataFrame:
     return review.review_channel_mix(w.priority_candidates, w.channel_labels)
 
 
-def top_review_rows(spark, source_dir, n=5) -> DataFrame:
-    return review.top_review_rows(_work(spark, source_dir).priority_candidates, n)
+def top_review_rows(spark, source_dir, n=5, **settings) -> DataFrame:
+    return review.top_review_rows(_work(spark, source_dir, **settings).priority_candidates, n)
 
 
 # Decision tables -----------------------------------------------------------
@@ -316,8 +324,8 @@ def model_evidence(spark, source_dir, **settings) -> DataFrame:
 
 
 def _latest_week(w: Workload) -> DataFrame:
-    """The latest week with sessions, whether or not it has issues."""
-    return w.fact_sessions_weekly.agg(F.max("week_start_date").alias("week_start_date"))
+    """The latest week with a top issue, which the report is about; null while there are none."""
+    return w.top_issues_weekly.agg(F.max("week_start_date").alias("week_start_date"))
 
 
 def _log_importance(w: Workload) -> DataFrame:
@@ -366,8 +374,8 @@ def null_profile(spark, source_dir, **settings) -> DataFrame:
     return profiling.null_profile(_work(spark, source_dir, **settings).events_base)
 
 
-def value_counts(spark, source_dir, n=20) -> DataFrame:
-    return profiling.value_counts(_work(spark, source_dir).events_base, ["device_category", "geo_country"], n)
+def value_counts(spark, source_dir, n=20, **settings) -> DataFrame:
+    return profiling.value_counts(_work(spark, source_dir, **settings).events_base, ["device_category", "geo_country"], n)
 
 
 def event_mix(spark, source_dir, n=50) -> DataFrame:

@@ -102,7 +102,7 @@ def scan_scores(spark: SparkSession, path: str) -> DataFrame:
 CSV_OPTIONS = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
                "ignoreTrailingWhiteSpace": False, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 # What the CSV reader makes of a field without quotes or text. Being no real text, it keeps "" apart from null.
-_MISSING = "\0"
+READ_CSV_OPTIONS = {**CSV_OPTIONS, "nullValue": "\0"}
 
 
 def read_table(spark: SparkSession, source: str, fmt: str = "parquet",
@@ -118,7 +118,7 @@ def read_table(spark: SparkSession, source: str, fmt: str = "parquet",
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.options(**{"multiLine": True, **CSV_OPTIONS, "nullValue": _MISSING, **options}).csv(source)
+        return reader.options(**{"multiLine": True, **READ_CSV_OPTIONS, **options}).csv(source)
     if fmt == "json":
         return reader.options(**{"multiLine": True, **options}).json(source)
     if fmt == "parquet":

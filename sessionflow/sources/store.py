@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionflow.sources.events import CSV_OPTIONS, PROPENSITY_SCORES_SCHEMA, read_table
+from sessionflow.sources.events import CSV_OPTIONS, PROPENSITY_SCORES_SCHEMA, READ_CSV_OPTIONS, read_table
 
 
 class StoredTable(NamedTuple):
@@ -98,13 +98,14 @@ def export_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
 _EXPORT_LOG = "table_name string, n_rows bigint, n_columns bigint, format string, path string, exported_at timestamp"
 
 
-def export_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "csv") -> DataFrame:
+def export_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "csv", database: str = "exports") -> DataFrame:
     """Export tables to ``folder`` and list what is found in the written files.
 
-    Each export has folders of its own and is recorded once all its tables are written;
-    :func:`current_exports` then names it in place of earlier ones.
+    Each export has folders of its own. Once all its tables are written, the names ``database.table`` switch to
+    it, each in one step, so their readers see only the latest export; :func:`current_exports` lists its folders.
     """
     spark = next(iter(tables.values())).sparkSession
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder.rstrip('/')}'")
     now, run, rows = dt.datetime.now(), uuid.uuid4().hex, []
     for name, df in tables.items():
         path = f"{folder.rstrip('/')}/{name}/{run}"
@@ -112,6 +113,10 @@ def export_tables(tables: dict[str, DataFrame], folder: str, fmt: str = "csv") -
         # JSON names no columns when there are no rows.
         back = read_table(spark, path, fmt, df.schema if fmt == "json" else None, multiLine=fmt == "csv")
         rows.append((name, back.count(), len(back.columns), fmt, path, now))
+        options = {"csv": {k: str(v) for k, v in {**READ_CSV_OPTIONS, "multiLine": True}.items()}}.get(fmt, {})
+        spark.catalog.createTable(f"{database}.{name}_{run}", path, fmt, df.schema, **options)
+    for name in tables:
+        point_name(spark, f"{database}.{name}", f"{database}.{name}_{run}")
     written = spark.createDataFrame(rows, _EXPORT_LOG)
     written.coalesce(1).write.mode("append").parquet(f"{folder.rstrip('/')}/log")
     return written

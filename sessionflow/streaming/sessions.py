@@ -109,29 +109,37 @@ def stream_events(spark: SparkSession, events_path: str, root: str, keep_funnel:
     return maintainer
 
 
+def shard_contents(events: DataFrame) -> DataFrame:
+    """What each shard date holds: its number of rows and a sum of their hashes, in any order of rows."""
+    rows = F.xxhash64(*events.columns).cast("decimal(38,0)")
+    return events.groupBy("event_date").agg(F.count("*").alias("n_rows"), F.sum(rows).alias("digest"))
+
+
 def load_shards(spark: SparkSession, events_path: str, root: str, shards: list[list[str]],
                 funnel: FunnelSpec = FUNNEL) -> SessionMaintainer:
     """Load date shards batch by batch and merge affected sessions into the session table.
 
-    Loaded shards are recorded and skipped from then on, so a rerun after a
-    stop resumes after the last completed batch, and a new date loads only
-    itself, however dates are cut into batches. A shard that a stop left
-    unrecorded is loaded again and replaces its logged rows.
+    Each loaded shard is recorded with what it held. It is skipped while it still holds the same, so a rerun
+    after a stop resumes after the last completed batch. Once late or corrected rows change a shard, it is loaded
+    again and replaces its logged rows, as does one that a stop left unrecorded.
     """
     maintainer = SessionMaintainer(spark, root, funnel)
     done_path = f"{maintainer.root}/loaded_shards"
-    for shards_in_batch in shards:
-        recorded = read_existing(spark, done_path)
-        done = set() if recorded is None else {r["event_date"] for r in recorded.collect()}
-        shards_in_batch = [d for d in shards_in_batch if d not in done]
-        if not shards_in_batch:
+    events = spark.read.schema(WEB_EVENTS_SCHEMA).parquet(events_path)
+    asked = sorted({d for batch in shards for d in batch})
+    held = {r.event_date: (r.n_rows, r.digest) for r in shard_contents(events.where(F.col("event_date").isin(*asked))).collect()}  # one row per date
+    recorded = read_existing(spark, done_path)
+    latest = [] if recorded is None else recorded.groupBy("event_date").agg(F.max_by(F.struct("n_rows", "digest"), "version").alias("held")).collect()
+    done = {r.event_date: tuple(r.held) for r in latest}
+    for batch in shards:
+        dates = [d for d in dict.fromkeys(batch) if d in held and done.get(d) != held[d]]
+        if not dates:
             continue
         version = (maintainer.sessions.current_version() or 0) + 1
-        raw = (spark.read.schema(WEB_EVENTS_SCHEMA).parquet(events_path)
-               .where(F.col("event_date").isin(*shards_in_batch)))
-        ids = spark.createDataFrame([(d, f"d{d}") for d in shards_in_batch], "event_date string, load_id string")
-        maintainer.apply(raw, F.broadcast(ids), version)
-        (spark.createDataFrame([(d,) for d in shards_in_batch], "event_date string")
+        ids = spark.createDataFrame([(d, f"d{d}") for d in dates], "event_date string, load_id string")
+        maintainer.apply(events.where(F.col("event_date").isin(*dates)), F.broadcast(ids), version)
+        rows = [(d, *held[d], version) for d in dates]
+        (spark.createDataFrame(rows, "event_date string, n_rows bigint, digest decimal(38,0), version bigint")
          .write.mode("append").parquet(done_path))
+        done |= {d: held[d] for d in dates}
     return maintainer
-
