@@ -48,13 +48,27 @@ def test_areas_equal_a_plain_computation(predictions):
 def test_medians_and_modes(spark):
     df = spark.createDataFrame([(1.0, None, "b"), (2.0, None, "a"), (4.0, None, "a"), (9.0, None, "b"), (None, None, None)], "x double, y double, c string")
     assert modeling.exact_medians(df, ["x", "y"]) == {"x": 3.0, "y": None}
-    assert modeling.exact_modes(df, ["c"]) == {"c": "a"}
+    assert modeling.exact_modes(modeling.category_levels(df, ["c"]), ["c"]) == {"c": "a"}
 
 
 def test_levels_come_from_training_rows(spark):
-    rows = [(float(i % 9), "seen" if i % 2 else "other", i % 2, 0) for i in range(200)]
+    rows = [(float(i % 9), ("seen", "other", "", None)[i % 4], i % 2, i) for i in range(200)]
     train = spark.createDataFrame(rows, "x double, c string, y_purchase int, k int")
-    late = spark.createDataFrame([(1.0, "late", 1, 0), (2.0, "late", 0, 0)] * 50, train.schema)
+    late = spark.createDataFrame([(1.0, "late", 1, 0), (2.0, "other", 0, 1)] * 50, train.schema)
     pre = modeling.fit_preprocessing(train, ["x"], ["c"])
-    model = modeling.fit_boosted(train, late, pre, {0: 1.0, 1: 1.0}, modeling.BoostedSettings(max_iter=2))
-    assert sorted(model.stages[0].labelsArray[0]) == ["other", "seen"]
+    assert [tuple(r) for r in pre.levels.orderBy("idx").collect()] == [("c", "", 0), ("c", "other", 1), ("c", "seen", 2)]
+    assert (pre.modes, pre.n_levels) == ({"c": ""}, {"c": 3})
+    model = modeling.fit_boosted(pre.encode(train), pre.encode(late), ["x"], ["c"], {0: 1.0, 1: 1.0}, modeling.BoostedSettings(max_iter=2))
+    vectors = {r.c: r.features.toArray().tolist()[1:] for r in model.transform(pre.encode(train.union(late))).collect()}
+    assert vectors == {"": [1, 0, 0], None: [1, 0, 0], "other": [0, 1, 0], "seen": [0, 0, 1], "late": [0, 0, 0]}
+
+
+def test_many_levels_keep_exact_indexes(spark):
+    """More levels than a range partition holds, one of them in a third of the rows."""
+    df = spark.range(90_000).select(F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("l"), F.col("id") % 40_000)).alias("c"))
+    levels = modeling.category_levels(df, ["c"])
+    counts = df.groupBy("c").count().toPandas().sort_values(["count", "c"], ascending=[False, True])
+    assert [r.level for r in levels.orderBy("idx").collect()] == counts.c.tolist()
+    pre = modeling.fit_preprocessing(df, [], ["c"])
+    wrong = pre.encode(df).join(levels, (F.col("level") == F.col("c")) & (F.col("idx") == F.col("c__idx")), "left_anti")
+    assert wrong.count() == 0
