@@ -181,3 +181,24 @@ def funnel_cube_weekly(fact_funnel: DataFrame) -> DataFrame:
     return (clean_dimensions(fact_funnel).groupingSets([[F.col(c) for c in s] for s in subsets], *fixed, *free)
             .agg(F.sum("n_sessions_reaching_step").cast("bigint").alias("n_sessions_reaching_step"))
             .select(WEEK, *free, "funnel_step", "n_sessions_reaching_step"))
+
+
+def products_bought_together(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than chance (``lift``).
+
+    Products are known as in :func:`product_funnel`. A re-sent purchase, a repeated item and its quantity change nothing.
+    """
+    key = lambda i: F.coalesce(i["item_id"], i["item_name"], i["item_category"])
+    products = F.array_sort(F.array_distinct(F.array_compact(F.transform("first.items", key))))
+    orders = first_purchases(events, ["items"], funnel).select(products.alias("products")).where(F.size("products") > 0)
+    n_orders = orders.agg(F.count("*").alias("n_orders"))  # one row
+    single = orders.select(F.explode("products").alias("item")).groupBy("item").agg(F.count("*").alias("n"))
+    # Each product with those after it: a pair appears in one direction only.
+    later = orders.select(F.posexplode("products").alias("place", "item_a"), "products")
+    pairs = (later.select("item_a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("item_b"))
+             .groupBy("item_a", "item_b").agg(F.count("*").alias("orders_together")))
+    counted = (pairs.join(single.select(F.col("item").alias("item_a"), F.col("n").alias("orders_a")), "item_a")
+               .join(single.select(F.col("item").alias("item_b"), F.col("n").alias("orders_b")), "item_b").crossJoin(F.broadcast(n_orders)))
+    together = F.col("orders_together")
+    return counted.select("item_a", "item_b", "orders_together", "orders_a", "orders_b", (together / F.col("orders_a")).alias("share_of_a"),
+                          (together / F.col("orders_b")).alias("share_of_b"), (together * F.col("n_orders") / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sessionflow.functions.columns import SESSION_KEY
-from sessionflow.operators import channels, curated, decisions, diagnostics, evaluation, modeling, profiling
+from sessionflow.operators import channels, curated, decisions, diagnostics, evaluation, modeling, monitoring, profiling
 from sessionflow.operators import quality, reports, review
 from sessionflow.plans.propensity import PropensityRun
 from sessionflow.plans.workload import CURATED_TABLES, Workload
@@ -500,6 +500,28 @@ def funnel_cube_weekly(spark, source_dir, **settings) -> DataFrame:
     return reports.funnel_cube_weekly(_work(spark, source_dir, **settings).fact_funnel_weekly)
 
 
+def products_bought_together(spark, source_dir, **settings) -> DataFrame:
+    w = _work(spark, source_dir, **settings)
+    return reports.products_bought_together(w.events_base, w.funnel)
+
+
+# Monitoring --------------------------------------------------------------------
+
+def daily_tracking_check(spark, source_dir) -> DataFrame:
+    return monitoring.daily_tracking_check(_work(spark, source_dir).raw_events_all)
+
+
+def feature_drift(spark, source_dir, **settings) -> DataFrame:
+    return monitoring.feature_drift(_work(spark, source_dir, **settings).modelling_rows, modeling.NUMERIC, modeling.CATEGORICAL)
+
+
+def link_user_devices(spark, source_dir) -> DataFrame:
+    w = _work(spark, source_dir)
+    return monitoring.link_user_devices(w.raw_events_all, w.store)
+
+
+# Exports -----------------------------------------------------------------------
+
 def export_report_tables(spark, source_dir, format="csv", folder=None, **settings) -> DataFrame:
     """Export the report tables, the decision summary and the feature importances; list the report tables.
 
