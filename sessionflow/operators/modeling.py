@@ -224,7 +224,7 @@ def vector_stages(numeric: list[str], categorical: list[str]) -> list:
 class BoostedSettings:
     """Boosted-tree settings; depth stands in for a leaf budget."""
 
-    max_iter: int = 40
+    max_iter: int = 1000  # a bound only: the validation week stops the trees
     max_depth: int = 5
     step_size: float = 0.1
     min_instances_per_node: int = 50
