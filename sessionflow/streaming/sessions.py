@@ -3,7 +3,7 @@
 Flattened events are appended to a log partitioned by load (a stream
 micro-batch or a date shard). Each load recomputes only the sessions it
 touches, from all their logged events, and merges them into the stored
-tables by session key. A late purchase therefore moves its session's
+tables by session key. Only loads that hold such sessions are read in full. A late purchase therefore moves its session's
 cut-off, and a session's week or segment can change, exactly as in a full
 rebuild.
 """
@@ -62,7 +62,11 @@ class SessionMaintainer:
         touched = self.spark.read.parquet(touched_path)
         (flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(self.log_path))
-        log = self.spark.read.parquet(self.log_path).drop("load_id")
+        # Find the loads that hold touched sessions by their keys alone, and read whole events only from these.
+        log = self.spark.read.parquet(self.log_path)
+        keys = log.select(*K, "load_id")
+        holding = [r.load_id for r in keys.join(touched, null_safe_on(keys, touched, K), "left_semi").select("load_id").distinct().collect()]
+        log = log.where(F.col("load_id").isin(holding)).drop("load_id")
         events = log.join(touched, null_safe_on(log, touched, K), "left_semi")
         new_sessions = curated.sessions(events, self.funnel)
         prev_sessions = self.sessions.current(before=version)
