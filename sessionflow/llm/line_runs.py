@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm.staging import Staging
@@ -28,38 +28,32 @@ def _shared(suffixes: DataFrame) -> DataFrame:
 
 
 def _lengthened(suffixes: DataFrame, by: int) -> DataFrame:
-    """Join each name with that of the suffix ``by`` lines on; suffixes without one cannot be as long."""
+    """Join each name and its lines with those of the suffix ``by`` lines on; suffixes without one cannot be as long."""
     lines = Window.partitionBy("doc_id").orderBy("line").rangeBetween(by, by)
-    joined = suffixes.withColumn("_next", F.first(F.struct("name", "after")).over(lines)).filter("_next is not null")
-    return joined.select("doc_id", "line", F.xxhash64("name", "_next.name").alias("name"), "before", F.col("_next.after").alias("after"))
+    joined = suffixes.withColumn("_next", F.first(F.struct("name", "places", "after")).over(lines)).filter("_next is not null")
+    return joined.select("doc_id", "line", F.xxhash64("name", "_next.name").alias("name"),
+                         F.concat(F.slice("places", 1, by), "_next.places").alias("places"), "before", F.col("_next.after").alias("after"))
 
 
 def repeated_lines(docs: DataFrame, stage: Staging, least: int = 3, words: int = 50) -> DataFrame:
-    """``doc_id`` and ``gone``: the lines (from 0, those without a word not counted) that lie in later copies."""
-    lines = F.filter(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(_BLANK)) != "")
-    named = F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("name"), F.regexp_count(x, F.lit(_WORD)).alias("words")))
+    """``doc_id`` and ``gone``: the lines (from 0) that lie in later copies. Runs pass over lines without a word."""
+    named = F.array_compact(F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda x, i: F.when(
+        F.btrim(x, F.lit(_BLANK)) != "", F.struct(F.array(i).alias("places"), F.xxhash64(x).alias("name"), F.regexp_count(x, F.lit(_WORD)).alias("words")))))
     single = _shared(docs.select("doc_id", F.posexplode(named).alias("line", "_line")).select("doc_id", "line", "_line.*"))
     # Words of the document's shared lines up to each line: a shared run has no other lines, so differences count its words.
     after = F.sum("words").over(Window.partitionBy("doc_id").orderBy("line"))
-    suffixes = {1: stage.write(single.withColumn("after", after).select("doc_id", "line", "name", (F.col("after") - F.col("words")).alias("before"), "after"), "suffixes1")}
+    suffixes = {1: stage.write(single.withColumn("after", after).select(
+        "doc_id", "line", "name", "places", (F.col("after") - F.col("words")).alias("before"), "after"), "suffixes1")}
     for length in range(2, least + 1):
         half = 1 << ((length - 1).bit_length() - 1)
         suffixes[length] = stage.write(_shared(_lengthened(suffixes[half], length - half)), f"suffixes{length}")
     runs = reduce(DataFrame.unionAll, [
-        (found if length == least else found.filter(F.col("after") - F.col("before") >= words)).select("doc_id", "line", "name", F.lit(length).alias("length"))
+        (found if length == least else found.filter(F.col("after") - F.col("before") >= words)).select("doc_id", "line", "name", "places", F.lit(length).alias("length"))
         for length, found in suffixes.items()])
     place = F.struct("doc_id", "line")
     first = runs.groupBy("length", "name").agg(F.min(place).alias("first"))
     later = runs.join(first, ["length", "name"]).filter(place > F.col("first"))
-    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list(F.sequence("line", F.col("line") + F.col("length") - 1)))).alias("gone"))
-
-
-def _left(text: Column, gone: Column) -> Column:
-    """The text without its lines in ``gone``; lines without a word stay where they are."""
-    step = lambda acc, x: F.when(F.btrim(x, F.lit(_BLANK)) == "", F.struct(acc["n"].alias("n"), F.concat(acc["kept"], F.array(x)).alias("kept"))).otherwise(
-        F.struct((acc["n"] + 1).alias("n"), F.when(F.array_contains(gone, acc["n"]), acc["kept"]).otherwise(F.concat(acc["kept"], F.array(x))).alias("kept")))
-    start = F.struct(F.lit(0).alias("n"), F.array().cast("array<string>").alias("kept"))
-    return F.array_join(F.aggregate(F.split(text, "\n"), start, step, lambda acc: acc["kept"]), "\n")
+    return later.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("gone"))
 
 
 def delete_repeated_lines(docs: DataFrame, stage: Staging, least: int = 3, words: int = 50) -> DataFrame:
@@ -67,12 +61,19 @@ def delete_repeated_lines(docs: DataFrame, stage: Staging, least: int = 3, words
 
     A run of ``least`` lines or more, or of at least ``words`` words, that stands earlier in the corpus
     (by ``doc_id``, then line) is deleted; its first copy stays. ``doc_id`` is unique. Null texts stay null; texts may end up empty.
+    All other columns are kept, whatever their names; only an earlier ``removed_lines`` is replaced.
     """
-    gone = stage.write(repeated_lines(docs, stage, least, words), "gone").select(F.col("doc_id").alias("_id"), F.col("gone").alias("_gone"))
+    gone = stage.write(repeated_lines(docs, stage, least, words), "gone")
     stage.drop(*(f"suffixes{length}" for length in range(1, least + 1)))
-    joined = docs.join(gone, F.col("doc_id") == F.col("_id"), "left")
-    return (joined.withColumn("text", F.when(F.col("_gone").isNotNull(), _left(F.col("text"), F.col("_gone"))).otherwise(F.col("text")))
-            .withColumn("removed_lines", F.coalesce(F.size("_gone"), F.lit(0))).select(*docs.columns, "removed_lines"))
+    # Whole rows as one column each, so that no names can clash. The lists grow with the corpus: never broadcast them.
+    rows, lists = docs.select(F.struct("*").alias("doc")), gone.select(F.struct("*").alias("cut")).hint("merge")
+    joined = rows.join(lists, F.col("doc.doc_id") == F.col("cut.doc_id"), "left").select(
+        "doc", F.col("cut.gone").alias("gone"), F.when(F.col("cut.gone").isNotNull(), F.split("doc.text", "\n")).alias("lines"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "gone")
+    left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(left)
+    return joined.select(*[(text if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns if c != "removed_lines"],
+                         F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"))
 
 
 def unrepeated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

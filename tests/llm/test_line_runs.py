@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from sessionflow.llm.line_runs import delete_repeated_lines
 from sessionflow.llm.staging import Staging
 from tests.llm.corpus import WORD, documents, rows
@@ -37,5 +39,22 @@ def test_long_passages_on_few_lines(spark):
     assert [r.text for r in got.orderBy("doc_id").collect()] == [*texts[:2], "", "new\n\nend", f"{half}\nnew", "x\ny", "short"]
 
 
+def test_any_extra_columns(spark):
+    text = "a b\n\nc d\ne f"
+    docs = spark.createDataFrame([(1, text, 7, 8, 9, 10), (2, f"x\n{text}", 7, 8, None, 10)],
+                                 "_id bigint, text string, doc_id bigint, removed_lines int, gone int, `doc.text` int").withColumn("doc_id", F.col("_id"))
+    got = delete_repeated_lines(docs, Staging(spark, "lines"))
+    assert got.columns == ["_id", "text", "doc_id", "gone", "doc.text", "removed_lines"]
+    assert sorted(tuple(r) for r in got.collect()) == [(1, text, 1, 9, 10, 0), (2, "x\n", 2, None, 10, 3)]
+
+
+def test_very_many_lines(spark):
+    lines = [f"line {i}" for i in range(300_000)]
+    data = [(1, "\n".join(lines), None, None, None), (2, "\n".join([*lines[::-1], *lines]), None, None, None)]
+    got = delete_repeated_lines(documents(spark, data), Staging(spark, "lines")).orderBy("doc_id").collect()
+    assert [r.removed_lines for r in got] == [0, 300_000]
+    assert got[1].text == "\n".join(lines[::-1])
+
+
 def test_no_documents(spark):
     assert delete_repeated_lines(documents(spark, []), Staging(spark, "lines")).count() == 0
