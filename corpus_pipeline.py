@@ -16,7 +16,7 @@ from sessionflow.llm.staging import Staging
 
 
 def _chosen(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select(F.col("doc_id").alias("_id")), F.col("doc_id") == F.col("_id"), "left_semi")
+    return docs.join(ids.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,11 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's target asks; a second copy gets a negative id of its own."""
-    copies = mix_sources(docs, Staging(spark, "pipeline")).select(F.col("doc_id").alias("_id"), F.col("copies").alias("_copies"))
-    repeated = docs.join(copies, F.col("doc_id") == F.col("_id")).withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies"))))
-    return (repeated.filter(F.col("_copy") > 0).withColumn("doc_id", F.when(F.col("_copy") == 1, F.col("doc_id")).otherwise(-1 - F.col("doc_id")))
-            .select(*docs.columns))
+    """Take each document as often as its source's target asks; a second copy gets a negative id of its own. Given ids are not negative."""
+    mixed = mix_sources(docs, Staging(spark, "pipeline")).select(F.struct("doc_id", "copies").alias("mixed"))
+    # Whole rows as one column, so that no names can clash.
+    joined = docs.select(F.struct("*").alias("doc")).join(mixed, F.col("doc.doc_id") == F.col("mixed.doc_id")).filter("mixed.copies > 0")
+    repeated = joined.select("doc", F.explode(F.sequence(F.lit(1), F.col("mixed.copies"))).alias("copy"))
+    doc_id = F.when(F.col("copy") == 1, F.col("doc.doc_id")).otherwise(-1 - F.col("doc.doc_id"))
+    return repeated.select(*[(doc_id if c == "doc_id" else F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
