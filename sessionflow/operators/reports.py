@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionflow.functions.columns import (
-    NOT_SET, SESSION_KEY, capped_rate, clean_label, earliest, positive_ratio, strip_ws)
+    NOT_SET, SESSION_KEY, capped_rate, clean_label, earliest, micros_to_ts, positive_ratio, strip_ws)
 from sessionflow.functions.funnel import FUNNEL, FunnelSpec
 from sessionflow.operators.channels import clean_dimensions
-from sessionflow.operators.curated import first_purchases
+from sessionflow.operators.curated import events_base, first_purchases
 from sessionflow.operators.diagnostics import SEGMENT_TYPES, WEEK, stack_segments
 
 K = SESSION_KEY
@@ -202,3 +202,36 @@ def products_bought_together(events: DataFrame, funnel: FunnelSpec = FUNNEL) ->
     together = F.col("orders_together")
     return counted.select("item_a", "item_b", "orders_together", "orders_a", "orders_b", (together / F.col("orders_a")).alias("share_of_a"),
                           (together / F.col("orders_b")).alias("share_of_b"), (together * F.col("n_orders") / (F.col("orders_a") * F.col("orders_b"))).alias("lift"))
+
+
+CART_CHANGES = ("add_to_cart", "remove_from_cart")
+
+
+def cart_events(raw: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
+    """Raw events that change carts or buy them, flattened. Rows that repeat in every field count once."""
+    rows = raw.where(F.col("event_name").isin(*CART_CHANGES, funnel.purchase)).distinct()
+    return events_base(rows).select(*K, "event_name", "event_timestamp", "items")
+
+
+def abandoned_carts(events: DataFrame, funnel: FunnelSpec = FUNNEL) -> DataFrame:
+    """Products and value left in the carts of sessions whose user bought nothing from then on.
+
+    ``events`` is a stored result of :func:`cart_events`. Products are known as in :func:`product_funnel`. The price
+    is the latest one seen when the product was added. A purchase without a session still counts for its user.
+    """
+    at = F.col("event_timestamp")
+    when = lambda name: F.when(F.col("event_name") == name, at)
+    bought = events.where((F.col("event_name") == funnel.purchase) & F.col(USER).isNotNull()).groupBy(USER).agg(F.max(at).alias("last_purchase"))
+    own = events.where(F.col(USER).isNotNull() & F.col("ga_session_id").isNotNull())
+    carts = own.groupBy(*K).agg(F.min(when("add_to_cart")).alias("first_add"), F.max(when("add_to_cart")).alias("last_add"),
+                                F.count(when(funnel.purchase)).alias("purchases"))
+    left = (carts.where("first_add is not null and purchases = 0").join(bought, USER, "left")
+            .where("last_purchase is null or last_purchase < first_add").select(*K, micros_to_ts("last_add").alias("last_cart_time")))
+    sign = F.when(F.col("event_name") == "add_to_cart", 1).otherwise(-1)
+    priced = F.when((F.col("event_name") == "add_to_cart") & F.col("it.price").isNotNull(), F.struct(at, F.col("it.price").alias("price")))
+    items = (own.where(F.col("event_name").isin(*CART_CHANGES)).select(*K, "event_name", "event_timestamp", F.explode("items").alias("it"))
+             .withColumn("item_key", F.coalesce("it.item_id", "it.item_name", "it.item_category")).where("item_key is not null")
+             .groupBy(*K, "item_key").agg(F.max("it.item_name").alias("item_name"), F.sum(sign * F.coalesce("it.quantity", F.lit(1))).alias("quantity_left"),
+                                          F.max(priced)["price"].alias("unit_price")))
+    return items.where("quantity_left > 0").join(left, K).select(
+        *K, "item_key", "item_name", "quantity_left", "unit_price", (F.col("quantity_left") * F.col("unit_price")).alias("value_left"), "last_cart_time")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.columns import SESSION_KEY
 from sessionflow.operators import channels, curated, decisions, diagnostics, evaluation, modeling, monitoring, profiling
-from sessionflow.operators import quality, reports, review
+from sessionflow.operators import quality, reports, review, significance
 from sessionflow.plans.propensity import PropensityRun
 from sessionflow.plans.workload import CURATED_TABLES, Workload
 from sessionflow.session import shared_dir
@@ -95,6 +95,12 @@ def segment_step_metrics_weekly(spark, source_dir, **settings) -> DataFrame:
     return _work(spark, source_dir, **settings).segment_step_metrics_weekly
 
 
+def issue_significance(spark, source_dir, **settings) -> DataFrame:
+    """Whether chance explains each segment's weekly funnel gap."""
+    w = _work(spark, source_dir, **settings)
+    return significance.issue_significance(w.segment_step_metrics_weekly, w.funnel_weekly_rates, w.funnel)
+
+
 def score_issues(spark, source_dir, **settings) -> DataFrame:
     scored = _work(spark, source_dir, **settings).scored_issues
     return scored.select("week_start_date", "segment_type", "segment_value", "step_from", "step_to",
@@ -505,6 +511,12 @@ def products_bought_together(spark, source_dir, **settings) -> DataFrame:
     return reports.products_bought_together(w.events_base, w.funnel)
 
 
+def abandoned_carts(spark, source_dir, **settings) -> DataFrame:
+    """Products and value left in carts that no order followed."""
+    w = _work(spark, source_dir, **settings)
+    return reports.abandoned_carts(w.store.write(reports.cart_events(w.raw_events, w.funnel), "cart_events"), w.funnel)
+
+
 # Monitoring --------------------------------------------------------------------
 
 def daily_tracking_check(spark, source_dir) -> DataFrame:

@@ -12,6 +12,7 @@ from sessionflow.sources.store import (
     current_exports,
     export_table,
     export_tables,
+    import_events,
     import_scores,
     normalize_types,
     preview,
@@ -24,6 +25,7 @@ __all__ = [
     "current_exports",
     "export_table",
     "export_tables",
+    "import_events",
     "import_scores",
     "normalize_types",
     "preview",

@@ -124,3 +124,28 @@ def read_table(spark: SparkSession, source: str, fmt: str = "parquet",
     if fmt == "parquet":
         return reader.options(**options).parquet(source)
     raise ValueError(f"unknown format {fmt!r}")
+
+
+def numbers_as_text(kind: T.DataType) -> T.DataType:
+    """The same type with text in place of whole numbers, as warehouses export them to JSON."""
+    if isinstance(kind, T.LongType):
+        return T.StringType()
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(numbers_as_text(kind.elementType))
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, numbers_as_text(f.dataType)) for f in kind])
+    return kind
+
+
+def parse_event_lines(lines: DataFrame) -> DataFrame:
+    """Typed event columns of JSON lines in the column ``value``, and ``unread_line`` with each line that is no event.
+
+    A line whose whole numbers would not keep all their digits counts as unread too.
+    """
+    texts = numbers_as_text(WEB_EVENTS_SCHEMA)
+    fields = T.StructType([*texts.fields, T.StructField("_unread", T.StringType())])
+    parsed = lines.select("value", F.from_json("value", fields, {"columnNameOfCorruptRecord": "_unread"}).alias("p"))
+    typed = parsed.select("value", "p._unread", F.when(F.col("p").isNotNull(), F.struct(*[F.col(f"p.{c}") for c in texts.names])).alias("texts"))
+    typed = typed.withColumn("event", F.col("texts").try_cast(WEB_EVENTS_SCHEMA))
+    whole = F.col("_unread").isNull() & F.col("texts").isNotNull() & F.col("event").cast(texts).eqNullSafe(F.col("texts"))
+    return typed.select(F.when(whole, F.col("event")).alias("event"), F.when(~whole, F.col("value")).alias("unread_line")).select("event.*", "unread_line")

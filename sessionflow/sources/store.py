@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionflow.sources.events import CSV_OPTIONS, PROPENSITY_SCORES_SCHEMA, READ_CSV_OPTIONS, read_table
+from sessionflow.sources.events import CSV_OPTIONS, PROPENSITY_SCORES_SCHEMA, READ_CSV_OPTIONS, parse_event_lines, read_table
 
 
 class StoredTable(NamedTuple):
@@ -162,3 +162,16 @@ def import_scores(spark: SparkSession, path: str) -> DataFrame:
     """
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in PROPENSITY_SCORES_SCHEMA])
     return normalize_types(read_table(spark, path, "csv", text), timestamps=["scored_at"], doubles=["score"])
+
+
+def import_events(spark: SparkSession, path: str, store: TableStore) -> DataFrame:
+    """Load events delivered as JSON lines, and set aside lines that cannot be read.
+
+    Lines are parsed once, into one stored table. The names ``web_events`` and ``quarantined_lines`` of the store's
+    database then switch to its two parts, so an earlier delivery is replaced. A missing delivery is an error.
+    """
+    store.write(parse_event_lines(spark.read.option("lineSep", "\n").text(path)), "delivered_events")
+    table = store.newest["delivered_events"].table
+    for name, columns, kept in (("web_events", "* EXCEPT (unread_line)", "IS NULL"), ("quarantined_lines", "unread_line AS line", "IS NOT NULL")):
+        spark.sql(f"CREATE OR REPLACE VIEW {store.database}.{name} AS SELECT {columns} FROM {table} WHERE unread_line {kept}")
+    return store.read("delivered_events").where("unread_line is null").drop("unread_line")

@@ -142,3 +142,23 @@ def test_bad_values_empty_only_their_field(spark):
                    ("u", "3", "m", "v", 0.25, None), ("u", "4", "m", "v", None, None)]
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         import_scores(spark, f"{folder}/missing")
+
+
+def test_abandoned_carts(spark):
+    pen, cheap = (None, "Pen", None, None, None, None), ("m1", None, None, None, 4.0, 1)
+    twice = event("add_to_cart", 10, sid=1, items=[MUG, pen])
+    bought = event("purchase", 50, user="u2", sid=None, ecommerce=order("t", 1.0))
+    rows = [
+        # The same row delivered twice counts once. One mug is taken out again, and its price has fallen.
+        twice, twice, event("add_to_cart", 20, sid=1, items=[cheap]), event("remove_from_cart", 5, sid=1, items=[cheap]),
+        event("remove_from_cart", 30, sid=1, items=[("gone", None, None, None, 1.0, 1)]),
+        # Bought later outside any session; a cart filled after that stays.
+        event("add_to_cart", 40, user="u2", sid=2, items=[MUG]), bought, event("add_to_cart", 60, user="u2", sid=3, items=[MUG]),
+        event("add_to_cart", 50, user="u2", sid=4, items=[MUG]),
+        # Bought in the session, before its cart was filled.
+        event("purchase", 1, user="u3", sid=5, ecommerce=order("t", 1.0)), event("add_to_cart", 2, user="u3", sid=5, items=[MUG]),
+        event("add_to_cart", 2, user=None, sid=6, items=[MUG]), event("add_to_cart", 2, user="u4", sid=None, items=[MUG]), event("add_to_cart", 2, user="u4", sid=7),
+    ]
+    got = by(reports.abandoned_carts(reports.cart_events(frame(spark, rows))), "ga_session_id", "item_key")
+    assert {k: (r.item_name, r.quantity_left, r.unit_price, r.value_left, r.last_cart_time.second) for k, r in got.items()} == {
+        (1, "m1"): ("Mug", 2, 4.0, 8.0, 20), (1, "Pen"): ("Pen", 1, None, None, 20), (3, "m1"): ("Mug", 2, 5.0, 10.0, 0)}
