@@ -11,7 +11,9 @@ comes with the text between it and the match before, and lengths add up to posit
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionflow.llm.staging import Staging
@@ -24,11 +26,21 @@ PATTERNS = (
 )
 #: Key-like: long, and with a lower-case letter, a capital and a digit.
 KEY_LIKE = r"((?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[a-z0-9_-]*[A-Z])(?=[A-Z0-9_-]*[a-z])[A-Za-z0-9_-]{20,})"
+_BLOCK = 128  # matches
 _SPAN = "array<struct<start: bigint, kind: int, end: bigint, value: string>>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often and in whatever lambda it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _matches(text: Column, kind: int, pattern: str, least: int) -> Column:
-    """Spans of all matches from left to right that do not overlap, short ones dropped afterwards."""
+    """Spans of all matches from left to right that do not overlap, short ones dropped afterwards.
+
+    Matches are placed within blocks first, and blocks within the text next: adding to one long array would copy it
+    for every match.
+    """
     whole = rf"\G(?s:(.*?))({pattern})"
     parts = [F.regexp_extract_all(text, F.lit(whole), F.lit(group)) for group in (1, 2, 3)]
     joined = F.arrays_zip(*[p.alias(n) for p, n in zip(parts, ("gap", "all", "value"))])
@@ -38,7 +50,14 @@ def _matches(text: Column, kind: int, pattern: str, least: int) -> Column:
             (acc["at"] + F.length(m["gap"])).alias("start"), F.lit(kind).alias("kind"),
             (acc["at"] + F.length(m["gap"]) + F.length(m["all"])).alias("end"), m["value"].alias("value")))).alias("spans"))
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(_SPAN).alias("spans"))
-    spans = F.filter(F.aggregate(joined, start, step, lambda acc: acc["spans"]), lambda s: F.length(s["value"]) >= least)
+    blocks = lambda found: F.transform(F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(_BLOCK)),
+                                       lambda first: F.aggregate(F.slice(found, first, _BLOCK), start, step))
+    begins = lambda placed: F.aggregate(placed, F.array(F.lit(0).cast("bigint")), lambda acc, b: F.concat(acc, F.array(F.element_at(acc, -1) + b["at"])))
+    moved = lambda block, by: F.transform(block["spans"], lambda s: F.struct(
+        (s["start"] + by).alias("start"), s["kind"].alias("kind"), (s["end"] + by).alias("end"), s["value"].alias("value")))
+    # The last block's end begins no block, so the lists differ by one.
+    laid = lambda placed: F.flatten(F.zip_with(placed, F.slice(begins(placed), F.lit(1), F.size(placed)), moved))
+    spans = F.filter(_once(joined, lambda found: _once(blocks(found), laid)), lambda s: F.length(s["value"]) >= least)
     return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(F.array().cast(_SPAN))
 
 
@@ -56,22 +75,24 @@ def _listed(spans: Column) -> Column:
 
 
 def scan(found: DataFrame, most_repositories: int = 3, most_owners: int = 2) -> DataFrame:
-    """Base counts, all spans, and a verdict for each base span per document.
+    """Base counts, all spans, and a verdict for each base span per document. Ids are unique.
 
     ``found`` is a stored result of :func:`find_spans`. A key-like token counts as a secret if at most
     ``most_repositories`` repositories and ``most_owners`` owners have it and it lies in no base span.
     Null repositories or owners count as one each. ``base_verdicts`` has ``live`` or ``example`` for each base
     span in order: a value that more repositories or owners have is an example.
     """
-    spans = found.select("doc_id", "repository", "owner", "base", F.explode(F.concat("base", "candidates")).alias("s"))
+    spans = found.select("doc_id", "repository", "owner", F.explode(F.concat("base", "candidates")).alias("s"))
     tokens = spans.withColumn("token", F.sha2(F.col("s.value"), 256))
     # Distinct owners first, so that a token copied everywhere is one row per owner before it is counted.
     places = tokens.select("token", F.coalesce("repository", F.lit("")).alias("repository"), F.coalesce("owner", F.lit("")).alias("owner")).distinct()
     common = (places.groupBy("token").agg(F.count_distinct("repository").alias("r"), F.count_distinct("owner").alias("o"))
               .filter((F.col("r") > most_repositories) | (F.col("o") > most_owners)).select("token", F.lit(True).alias("common")))
-    outside = ~F.exists("base", lambda b: (b["start"] < F.col("s.end")) & (F.col("s.start") < b["end"]))
     fixed = F.col("s.kind") < len(PATTERNS)
-    judged = tokens.join(common, "token", "left").withColumn("common", F.col("common").isNotNull())
+    # A token lies in a base span if, of those that begin before the token ends, the last to end does so after the token begins.
+    begun = Window.partitionBy("doc_id").orderBy(F.when(fixed, F.col("s.start")).otherwise(F.col("s.end") - 1))
+    outside = F.coalesce(F.col("reached") <= F.col("s.start"), F.lit(True))
+    judged = tokens.withColumn("reached", F.max(F.when(fixed, F.col("s.end"))).over(begun)).join(common, "token", "left").withColumn("common", F.col("common").isNotNull())
     owned = (judged.filter(fixed | (outside & ~F.col("common"))).groupBy(F.col("doc_id").alias("_id"))
              .agg(F.collect_list(F.when(~fixed, F.col("s"))).alias("more"),
                   F.sort_array(F.collect_list(F.when(fixed, F.struct("s", "common")))).alias("judged")))
