@@ -129,9 +129,9 @@ class Preprocessing:
     def encode(self, df: DataFrame) -> DataFrame:
         """Fill missing numbers and add ``{c}__idx`` for each category ``c``; an unseen level gets the number of levels.
 
-        Spark broadcasts the levels of a feature only while they are few.
+        A number without any value in training is filled with 0. Spark broadcasts the levels of a feature only while they are few.
         """
-        out = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(self.medians[c]).cast("double")) for c in self.numeric})
+        out = df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(self.medians[c] or 0.0)) for c in self.numeric})
         for c in self.categorical:
             known = self.levels.where(F.col("feature") == c).select(F.col("level").alias(f"{c}__level"), F.col("idx").alias(f"{c}__idx"))
             out = out.join(known, F.coalesce(F.col(c), F.lit(self.modes[c])) == F.col(f"{c}__level"), "left").drop(f"{c}__level")

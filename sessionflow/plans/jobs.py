@@ -17,6 +17,7 @@ from sessionflow.functions.columns import SESSION_KEY
 from sessionflow.operators import channels, curated, decisions, diagnostics, evaluation, modeling, monitoring, profiling
 from sessionflow.operators import quality, reports, review, significance
 from sessionflow.plans.propensity import PropensityRun
+from sessionflow.plans.scoring import StoredModels, append_scores
 from sessionflow.plans.workload import CURATED_TABLES, Workload
 from sessionflow.session import shared_dir
 from sessionflow.sources.store import export_tables
@@ -255,11 +256,24 @@ def propensity_model_train_evaluate(spark, source_dir, **settings) -> DataFrame:
     PropensityRun.remember(run)
     comp = run.held_out_metrics
     run.importance
-    run.save_models()
+    run.saved_models
     return comp.select("data_split", "model", "n_obs", "n_positive", "prevalence", "pr_auc", "roc_auc",
                        "brier_score", "top_frac", "k_n", "precision_at_k", "recall_at_k", "lift_at_k")
 
 
+def weekly_scoring_run(spark, source_dir, **settings) -> DataFrame:
+    """Store the fitted models, load them again, and append the newest week's scores to the score log.
+
+    With fewer than three weeks of sessions nothing is fitted or logged.
+    """
+    w = _work(spark, source_dir, **settings)
+    if w.time_split.isEmpty():
+        return w.raw_scores.where("false")
+    models = StoredModels(spark, PropensityRun.shared(w).saved_models)
+    scored = w.store.write(models.score(w.modelling_rows.where("data_split = 'test'")), "trained/week_scores")
+    return append_scores(scored, f"{w.store.root}/score_log", w.raw_scores)
+
+
 def grouped_feature_importance(spark, source_dir, **settings) -> DataFrame:
     return PropensityRun.shared(_work(spark, source_dir, **settings)).importance
 

@@ -10,7 +10,8 @@ import pytest
 
 from sessionflow.operators import modeling
 from sessionflow.plans.propensity import PropensityRun
-from sessionflow.sources import TableStore
+from sessionflow.plans.scoring import StoredModels, append_scores
+from sessionflow.sources import PROPENSITY_SCORES_SCHEMA, TableStore, scan_scores
 
 SPLITS = ["train"] * 6 + ["validation", "test"]
 
@@ -57,6 +58,19 @@ def test_scores_and_importance(run):
     assert shares["funnel progression"] > 0.9 and sum(shares.values()) == pytest.approx(1)
 
 
+def test_stored_models_score_alike_and_log_once(spark, run, tmp_path):
+    models = StoredModels(spark, run.saved_models)
+    rows, log = run.work.modelling_rows.where("data_split = 'test'"), str(tmp_path / "log")
+    old = spark.createDataFrame([("u7", 7, "boosted_raw", "v1", 0.5, dt.datetime(2024, 1, 1))], PROPENSITY_SCORES_SCHEMA)
+    got = append_scores(models.score(rows), log, old).collect()
+    want = {r.ga_session_id: r for r in run.session_scores.where("data_split = 'test'").collect()}
+    assert len(got) == 3 * len(want) == 900
+    assert all(r.score == pytest.approx(want[r.ga_session_id][r.model_name], abs=1e-12) for r in got)
+    assert {r.model_version for r in got} == {f"{m}-{models.version}" for m in ("logistic_baseline", "boosted_raw", "boosted_calibrated")}
+    assert sorted(append_scores(models.score(rows), log, old).collect()) == sorted(got)
+    assert scan_scores(spark, log).count() == 901
+
+
 def test_calibration_is_the_best_sigmoid(spark):
     rows = [(s / 10, int(i < s)) for s in range(1, 10) for i in range(10)]
     fit = modeling.fit_sigmoid(spark.createDataFrame(rows, "raw_score double, y_purchase bigint"))
