@@ -17,7 +17,7 @@ from sessionflow.functions.columns import SESSION_KEY
 from sessionflow.functions.funnel import FUNNEL, FunnelSpec
 from sessionflow.operators import curated
 from sessionflow.sources.events import WEB_EVENTS_SCHEMA
-from sessionflow.streaming.tables import as_glob, VersionedTable, null_safe_on, read_existing
+from sessionflow.streaming.tables import VersionedTable, file_stream, null_safe_on, read_existing
 
 K = SESSION_KEY
 FACT_KEY = [*curated.DIMS, "funnel_step"]
@@ -93,9 +93,12 @@ class SessionMaintainer:
 
 
 def stream_events(spark: SparkSession, events_path: str, root: str, keep_funnel: bool = False,
-                  max_files_per_trigger: int = 1, funnel: FunnelSpec = FUNNEL) -> SessionMaintainer:
+                  max_files_per_trigger: int | None = None, funnel: FunnelSpec = FUNNEL) -> SessionMaintainer:
     """Process every event file available under ``events_path`` and stop.
 
+    All waiting files make one micro-batch unless ``max_files_per_trigger`` limits it. Each micro-batch looks for
+    its sessions in the whole event log, so a backlog taken file by file costs time with the square of its length.
+
     Progress lives in a checkpoint beside the tables, so a rerun or a restart
     after a stop continues where the last committed micro-batch ended.
     """
@@ -104,8 +107,7 @@ def stream_events(spark: SparkSession, events_path: str, root: str, keep_funnel:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         maintainer.apply(batch, [f"b{batch_id:09d}"], batch_id)
 
-    stream = (spark.readStream.schema(WEB_EVENTS_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(as_glob(events_path)))
+    stream = file_stream(spark, events_path, WEB_EVENTS_SCHEMA, max_files_per_trigger)
     query = (stream.writeStream.foreachBatch(each_batch)
              .option("checkpointLocation", f"{maintainer.root}/checkpoint")
              .trigger(availableNow=True).start())

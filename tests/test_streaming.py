@@ -54,3 +54,9 @@ def test_score_stream_equals_batch(spark):
     table = stream_scores(spark, scores, f"{scratch}/state", max_files_per_trigger=1)
     want = evaluation.latest_session_scores(scan_scores(spark, f"{src}/propensity_scores.parquet"))
     assert_same(table.current().select(*want.columns), spark_rows(want))
+
+
+def test_waiting_event_files_make_one_batch(spark):
+    scratch = tempfile.mkdtemp(prefix="backlog-test-")
+    events = _split_files(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd", "web_events.parquet"), f"{scratch}/events", 3)
+    assert stream_events(spark, events, f"{scratch}/state").sessions.current_version() == 0
