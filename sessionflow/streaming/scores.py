@@ -7,22 +7,22 @@ from pyspark.sql import functions as F
 
 from sessionflow.functions.columns import SESSION_KEY
 from sessionflow.sources.events import PROPENSITY_SCORES_SCHEMA
-from sessionflow.streaming.tables import as_glob, VersionedTable
+from sessionflow.streaming.tables import VersionedTable, file_stream
 
 KEY = [*SESSION_KEY, "model_name"]
 
 
-def stream_scores(spark: SparkSession, scores_path: str, root: str, max_files_per_trigger: int = 1) -> VersionedTable:
+def stream_scores(spark: SparkSession, scores_path: str, root: str, max_files_per_trigger: int | None = None) -> VersionedTable:
     """Keep the latest score per (session, model) as score rows arrive, in any order.
 
     A streaming aggregation holds one small state row per key (the best
     (scored_at, score, version) so far and the row count); every micro-batch
     emits the keys it changed, which are merged into the stored table. An
-    older scoring arriving late cannot win the maximum.
+    older scoring arriving late cannot win the maximum. All waiting files make
+    one micro-batch unless ``max_files_per_trigger`` limits it.
     """
     table = VersionedTable(spark, f"{root.rstrip('/')}/latest_scores", KEY)
-    stream = (spark.readStream.schema(PROPENSITY_SCORES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(as_glob(scores_path)).where(F.col("user_pseudo_id").isNotNull()))
+    stream = file_stream(spark, scores_path, PROPENSITY_SCORES_SCHEMA, max_files_per_trigger).where(F.col("user_pseudo_id").isNotNull())
     state = stream.groupBy(*KEY).agg(F.max(F.struct("scored_at", "score", "model_version")).alias("b"),
                                      F.count(F.lit(1)).alias("n_scorings"))
     current = state.select(*KEY, F.col("b.model_version").alias("model_version"), F.col("b.score").alias("score"),

@@ -60,3 +60,9 @@ def test_waiting_event_files_make_one_batch(spark):
     scratch = tempfile.mkdtemp(prefix="backlog-test-")
     events = _split_files(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd", "web_events.parquet"), f"{scratch}/events", 3)
     assert stream_events(spark, events, f"{scratch}/state").sessions.current_version() == 0
+
+
+def test_waiting_score_files_make_one_batch(spark):
+    scratch = tempfile.mkdtemp(prefix="backlog-test-")
+    scores = _split_files(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd", "propensity_scores.parquet"), f"{scratch}/scores", 3)
+    assert stream_scores(spark, scores, f"{scratch}/state").current_version() == 0
