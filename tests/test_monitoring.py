@@ -25,6 +25,18 @@ def test_daily_volumes(spark):
                    ("b", 3): (1, None, None), ("b", 10): (0, 1.0, -1.0), ("b", 17): (0, 0.5, -1.0)}
 
 
+def test_row_digests_tell_rows_apart_as_distinct_does(spark):
+    rows = [(0.0, "a", None), (-0.0, "a", None), (None, "a", None), (None, None, "a"), (None, "null", "a"), (1.0, '":-0.0,', "a"), (1.0, '":0.0,', "a")]
+    df = spark.createDataFrame(rows, "x double, s string, t string")
+    assert df.select(monitoring.row_digest(df)).distinct().count() == df.distinct().count() == 6
+
+
+def test_daily_volumes_hold_no_whole_events(spark):
+    plan = monitoring.daily_tracking_check(frame(spark, [event("a", 0)]))._jdf.queryExecution().sparkPlan().toString()
+    grouped = [line for line in plan.splitlines() if "Aggregate" in line]
+    assert grouped and not any("event_params" in line for line in grouped)
+
+
 def test_drift(spark):
     nan = float("nan")
     rows = [("train", 1.0, "a", 5.0), ("train", 2.0, "a", None), ("train", 3.0, "b", nan), ("train", None, None, 5.0),
