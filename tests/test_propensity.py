@@ -7,6 +7,7 @@ import tempfile
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from sessionflow.operators import modeling
 from sessionflow.plans.propensity import PropensityRun
@@ -94,3 +95,11 @@ def test_split_summary(spark):
     assert got == {**{("train", week(i)): (2, 1, 0.5) for i in range(3)}, ("validation", week(3)): (2, 1, 0.5), ("test", week(4)): (1, 0, 0.0),
                    ("train", None): (1, 1, 1.0), ("all", None): (10, 5, 0.5)}
     assert modeling.time_split(rows.where("ga_session_id < 4")).count() == 0
+
+
+def test_training_rows_per_task_are_bounded(spark):
+    n = 100 * spark.sparkContext.defaultParallelism
+    rows = spark.range(2 * n).selectExpr("cast(id as string) user_pseudo_id", "id ga_session_id").coalesce(2)
+    sizes = [r[0] for r in modeling.spread(rows, 100).groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert sum(sizes) == 2 * n and max(sizes) < 200
+    assert modeling.spread(rows, 200) is rows
