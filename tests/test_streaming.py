@@ -1,14 +1,16 @@
 """Incremental and streaming maintenance ends equal to the batch build."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from sessionflow.operators import curated, evaluation
-from sessionflow.sources.events import scan_scores
+from sessionflow.sources.events import PROPENSITY_SCORES_SCHEMA, scan_scores
 from sessionflow.streaming.scores import stream_scores
 from sessionflow.streaming.sessions import load_shards, stream_events
+from tests.events_factory import event, frame
 from tests.frames import assert_same, spark_rows
 
 
@@ -58,11 +60,14 @@ def test_score_stream_equals_batch(spark):
 
 def test_waiting_event_files_make_one_batch(spark):
     scratch = tempfile.mkdtemp(prefix="backlog-test-")
-    events = _split_files(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd", "web_events.parquet"), f"{scratch}/events", 3)
-    assert stream_events(spark, events, f"{scratch}/state").sessions.current_version() == 0
+    frame(spark, [event("page_view", i, user=f"u{i % 5}") for i in range(30)]).repartition(3).write.parquet(f"{scratch}/events")
+    sessions = stream_events(spark, f"{scratch}/events", f"{scratch}/state").sessions
+    assert sessions.current_version() == 0 and sessions.current().count() == 5
 
 
 def test_waiting_score_files_make_one_batch(spark):
     scratch = tempfile.mkdtemp(prefix="backlog-test-")
-    scores = _split_files(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd", "propensity_scores.parquet"), f"{scratch}/scores", 3)
-    assert stream_scores(spark, scores, f"{scratch}/state").current_version() == 0
+    rows = [(f"u{i % 5}", 1, "m", "v1", i / 30, dt.datetime(2024, 1, 1, 0, i)) for i in range(30)]  # made up
+    spark.createDataFrame(rows, PROPENSITY_SCORES_SCHEMA).repartition(3).write.parquet(f"{scratch}/scores")
+    table = stream_scores(spark, f"{scratch}/scores", f"{scratch}/state")
+    assert table.current_version() == 0 and table.current().count() == 5
