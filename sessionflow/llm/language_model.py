@@ -41,6 +41,8 @@ _SPLIT = 1 << 31  # marks a count that names a split context instead
 _WHOLE = 1e9  # pairs of split contexts are quantised as shares of this many
 _DISCOUNT = 0.75
 _RANGE = 12.0  # decimal orders of magnitude that quantised values span
+#: Pairs looked up at once, about. Each look-up decodes the unary parts of its shard, so it must not be small.
+_LOOK_UP = 1 << 19
 
 
 class EliasFano:
@@ -144,9 +146,33 @@ def _contexts(column: pa.Array) -> Iterator[np.ndarray]:
 _ROW = "batch bigint, shard int, payload binary, ids array<bigint>, sizes array<int>"
 
 
-def _row(batch: int, shard: int, payload: bytes, ids=None, sizes=None) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([batch], pa.int64()), pa.array([shard], pa.int32()), pa.array([payload], pa.binary()),
-                                       pa.array([ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int32()))], ["batch", "shard", "payload", "ids", "sizes"])
+def _rows(batches: list[int], shards: list[int], payloads: list[bytes], ids=None, sizes=None) -> pa.RecordBatch:
+    """Rows of the exchange; only a single row has ``ids`` or ``sizes``."""
+    one = lambda x: [x] if len(batches) == 1 else [None] * len(batches)
+    return pa.RecordBatch.from_arrays([pa.array(batches, pa.int64()), pa.array(shards, pa.int32()), pa.array(payloads, pa.binary()),
+                                       pa.array(one(ids), pa.list_(pa.int64())), pa.array(one(sizes), pa.list_(pa.int32()))], ["batch", "shard", "payload", "ids", "sizes"])
+
+
+def _packed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Six bytes of each number, contexts and words apart: equal contexts in a row then compress well."""
+    return np.stack([context, word]).astype("<u8").view(np.uint8).reshape(2, -1, 8)[:, :, :6]
+
+
+def _unpacked(payloads: list[bytes]) -> np.ndarray:
+    raw = np.concatenate([np.frombuffer(p, np.uint8).reshape(2, -1, 6) for p in payloads], axis=1)
+    wide = np.zeros((2, raw.shape[1], 8), np.uint8)
+    wide[:, :, :6] = raw
+    return wide.view("<u8")[:, :, 0]
+
+
+def _look_ups(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Runs of whole batches, first and after the last, that are looked up together."""
+    first = total = 0
+    for i, size in enumerate(sizes):
+        total += size
+        if total >= _LOOK_UP or i + 1 == len(sizes):
+            yield first, i + 1
+            first, total = i + 1, 0
 
 
 def score_texts(docs: DataFrame, stage: Staging, training: Column) -> DataFrame:
@@ -175,35 +201,32 @@ def score_texts(docs: DataFrame, stage: Staging, training: Column) -> DataFrame:
                 context[first] = _END
                 key = np.where(spread[counter(context)], mix(context ^ mix(token)), mix(context))
                 shard = (key >> np.uint64(33)) % np.uint64(shards)
-                order = np.argsort(shard, kind="stable")
-                marked = context << np.uint64(1) | np.repeat(flags[row:end], many)
-                raw = np.stack([marked, token], 1).astype("<u8")[order].view(np.uint8).reshape(-1, 2, 8)[:, :, :6]
+                order = np.lexsort((context, shard))
+                raw = _packed((context << np.uint64(1) | np.repeat(flags[row:end], many))[order], token[order])
                 cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-                for s in range(shards):
-                    if cuts[s] < cuts[s + 1]:
-                        yield _row(number, s, raw[cuts[s]:cuts[s + 1]].tobytes())
-                # The texts travel with their batch's number and wait among the shards' answers.
-                yield _row(number, -1 - number % shards, shard.astype("<u2" if shards < 1 << 16 else "<u4").tobytes(),
-                           batch.column(0).slice(row, end - row).to_pylist(), many.tolist())
+                used = np.flatnonzero(np.diff(cuts)).tolist()
+                yield _rows([number] * len(used), used, [raw[:, cuts[s]:cuts[s + 1]].tobytes() for s in used])
+                # The texts travel with their batch's number and wait among the shards' answers. High bytes, mostly 0, come together.
+                yield _rows([number], [-1 - number % shards], [order.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()],
+                            batch.column(0).slice(row, end - row).to_pylist(), many.tolist())
                 number += 1
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def scored(shard: int, held: list[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:
-            raw = np.frombuffer(b"".join(p for _, p in held), np.uint8).reshape(-1, 2, 6)
-            wide = np.zeros((raw.shape[0], 2, 8), np.uint8)
-            wide[:, :, :6] = raw
-            pairs = wide.view("<u8")[:, :, 0]
-            context, word, train = pairs[:, 0] >> np.uint64(1), pairs[:, 1], (pairs[:, 0] & np.uint64(1)).astype(bool)
+            marked, word = _unpacked([p for _, p in held])
+            context, train = marked >> np.uint64(1), (marked & np.uint64(1)).astype(bool)
             with tempfile.TemporaryFile() as file:
-                trie, at = ContextTrie(context[train], word[train], file, np.unpackbits(busy.value).astype(bool)), 0
-                del train, wide, raw, pairs
-                yield _row(-1, shard, b"", [int(trie.whole.sum()), trie.whole.size])
+                trie = ContextTrie(context[train], word[train], file, np.unpackbits(busy.value).astype(bool))
+                del train, marked
+                yield _rows([-1], [shard], [b""], [int(trie.whole.sum()), trie.whole.size])
                 for name, count, followers in zip(*(x.tolist() for x in trie.split)):
-                    yield _row(-2, shard, b"", [name, count, followers])
-                for batch, payload in held:
-                    end = at + len(payload) // 12
-                    yield _row(batch, shard, b"".join(x.tobytes() for x in trie.look_up(context[at:end], word[at:end])))
-                    at = end
+                    yield _rows([-2], [shard], [b""], [name, count, followers])
+                ends = np.cumsum([0] + [len(p) // 12 for _, p in held])
+                for first, after in _look_ups(np.diff(ends).tolist()):
+                    start = ends[first]
+                    found = trie.look_up(context[start:ends[after]], word[start:ends[after]])
+                    yield _rows([number for number, _ in held[first:after]], [shard] * (after - first),
+                                [b"".join(x[ends[i] - start:ends[i + 1] - start].tobytes() for x in found) for i in range(first, after)])
 
         current, held = None, []
         for batch in batches:
@@ -233,11 +256,10 @@ def score_texts(docs: DataFrame, stage: Staging, training: Column) -> DataFrame:
 
     def gather(table: pa.Table) -> pa.Table:
         rows = sorted(zip(*(table[c].to_pylist() for c in ("shard", "payload", "ids", "sizes"))), key=lambda r: r[0])
-        _, shard, ids, sizes = rows[0]
-        shard, many = np.frombuffer(shard, "<u2" if shards < 1 << 16 else "<u4"), np.array(sizes)
+        _, order, ids, sizes = rows[0]
+        order, many = np.frombuffer(order, np.uint8).reshape(4, -1).T.copy().view("<u4")[:, 0], np.array(sizes)
         parts = [(np.frombuffer(p, "<u4", len(p) // 8), np.frombuffer(p, "<u2", len(p) // 8, len(p) // 2), np.frombuffer(p, "<u2", len(p) // 8, len(p) // 4 * 3)) for _, p, _, _ in rows[1:]]
-        count, probability, back_off = (np.empty(shard.size, x.dtype) for x in parts[0])
-        order = np.argsort(shard, kind="stable")
+        count, probability, back_off = (np.empty(order.size, x.dtype) for x in parts[0])
         for out, x in zip((count, probability, back_off), zip(*parts)):
             out[order] = np.concatenate(x)
         probability, back_off, count = _plain(probability), _plain(back_off), count.astype(np.int64)

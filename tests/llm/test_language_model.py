@@ -66,5 +66,11 @@ def test_elias_fano_finds_members_only():
         assert (code.find(others) == -1).all()
 
 
+def test_small_batches_are_looked_up_together():
+    runs = list(language_model._look_ups([700] * 3000))
+    assert [a for a, _ in runs] == [0, *(b for _, b in runs[:-1])] and runs[-1][1] == 3000
+    assert len(runs) == -(-3000 * 700 // language_model._LOOK_UP)
+
+
 def test_no_documents(spark):
     assert language_model.score_texts(documents(spark, []), Staging(spark, "scores"), F.lit(True)).count() == 0
