@@ -23,6 +23,21 @@ K = SESSION_KEY
 FACT_KEY = [*curated.DIMS, "funnel_step"]
 
 
+def touched_events(log: DataFrame, touched: DataFrame, newest: list[str]) -> DataFrame:
+    """All logged events of the sessions that the ``newest`` loads touch.
+
+    Every session of these loads is touched, so their events are taken as they are. Earlier loads that hold touched
+    sessions are found by their keys alone, and whole events are read only from these.
+    """
+    events = log.where(F.col("load_id").isin(newest) & F.col("ga_session_id").isNotNull())
+    keys = log.where(~F.col("load_id").isin(newest)).select(*K, "load_id")
+    holding = [r.load_id for r in keys.join(touched, null_safe_on(keys, touched, K), "left_semi").select("load_id").distinct().collect()]
+    if holding:
+        earlier = log.where(F.col("load_id").isin(holding))
+        events = events.unionByName(earlier.join(touched, null_safe_on(earlier, touched, K), "left_semi"))
+    return events.drop("load_id")
+
+
 class SessionMaintainer:
     """Event log plus versioned ``sessions``, ``funnel_steps`` and ``fact_funnel_weekly`` tables."""
 
@@ -62,12 +77,7 @@ class SessionMaintainer:
         touched = self.spark.read.parquet(touched_path)
         (flat.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("load_id").parquet(self.log_path))
-        # Find the loads that hold touched sessions by their keys alone, and read whole events only from these.
-        log = self.spark.read.parquet(self.log_path)
-        keys = log.select(*K, "load_id")
-        holding = [r.load_id for r in keys.join(touched, null_safe_on(keys, touched, K), "left_semi").select("load_id").distinct().collect()]
-        log = log.where(F.col("load_id").isin(holding)).drop("load_id")
-        events = log.join(touched, null_safe_on(log, touched, K), "left_semi")
+        events = touched_events(self.spark.read.parquet(self.log_path), touched, ids)
         new_sessions = curated.sessions(events, self.funnel)
         prev_sessions = self.sessions.current(before=version)
         self.sessions.merge(new_sessions, touched, version)

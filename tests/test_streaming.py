@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sessionflow.operators import curated, evaluation
 from sessionflow.sources.events import PROPENSITY_SCORES_SCHEMA, scan_scores
 from sessionflow.streaming.scores import stream_scores
-from sessionflow.streaming.sessions import load_shards, stream_events
+from sessionflow.streaming.sessions import load_shards, stream_events, touched_events
 from tests.events_factory import event, frame
 from tests.frames import assert_same, spark_rows
 
@@ -71,3 +71,13 @@ def test_waiting_score_files_make_one_batch(spark):
     spark.createDataFrame(rows, PROPENSITY_SCORES_SCHEMA).repartition(3).write.parquet(f"{scratch}/scores")
     table = stream_scores(spark, f"{scratch}/scores", f"{scratch}/state")
     assert table.current_version() == 0 and table.current().count() == 5
+
+
+def test_events_of_a_load_are_taken_without_a_join(spark):
+    rows = [("new", "u1", 1), ("new", None, 1), ("new", "u1", None), ("old", "u1", 1), ("old", None, 1), ("old", "u2", 1), ("older", "u2", 1)]
+    log = spark.createDataFrame(rows, "load_id string, user_pseudo_id string, ga_session_id bigint")
+    touched = spark.createDataFrame([("u1", 1), (None, 1)], "user_pseudo_id string, ga_session_id bigint")
+    found = touched_events(log, touched, ["new"])
+    assert sorted(map(tuple, found.collect()), key=str) == [("u1", 1)] * 2 + [(None, 1)] * 2
+    alone = touched_events(log.where("load_id = 'new'"), touched, ["new"])
+    assert alone.count() == 2 and "Join" not in alone._jdf.queryExecution().optimizedPlan().toString()
