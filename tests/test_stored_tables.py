@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sessionflow.functions.columns import SESSION_KEY
 from sessionflow.operators import curated, profiling, quality
 from sessionflow.plans.workload import CURATED_TABLES, Workload
+from sessionflow.session import compiled_functions
 from sessionflow.sources import TableStore, export_tables, preview
 from sessionflow.streaming.sessions import load_shards
 from tests.events_factory import event, frame
@@ -129,3 +130,12 @@ def test_coverage_of_weeks(spark):
     dates = spark.createDataFrame([("20240102", "20240117")], "min_event_date string, max_event_date string")
     assert tuple(quality.weekly_coverage(fact, dates, "20240101", "20240131").first()) == (
         2, dt.date(2024, 1, 1), dt.date(2024, 1, 15), 40, 4, 0.1, "20240101", "20240131", "20240102", "20240117")
+
+
+def test_wide_queries_run_as_compiled_code(spark):
+    setting = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(setting)
+    with pytest.raises(ValueError), compiled_functions(spark):
+        assert spark.conf.get(setting) == "8000"
+        raise ValueError
+    assert spark.conf.get(setting) == before
