@@ -13,7 +13,7 @@ from sessionflow.plans.workload import CURATED_TABLES, Workload
 from sessionflow.session import compiled_functions
 from sessionflow.sources import TableStore, export_tables, preview
 from sessionflow.streaming.sessions import load_shards
-from tests.events_factory import event, frame
+from tests.events_factory import T0, event, frame
 from tests.frames import assert_same, spark_rows
 
 KEYS = "user_pseudo_id string, ga_session_id bigint"
@@ -34,6 +34,32 @@ def test_a_refresh_finds_cutoffs_once(spark, monkeypatch):
     assert sizes == {name: (getattr(work, name).count(), len(getattr(work, name).columns)) for name in CURATED_TABLES}
 
 
+@pytest.fixture
+def export(spark):
+    """An export of two sessions, one of them with a purchase, and one event without a session."""
+    folder = tempfile.mkdtemp(prefix="export-test-")
+    rows = [event("page_view", 1), event("purchase", 5), event("page_view", 9), event("page_view", 2, user="u2"), event("page_view", 3, sid=None)]
+    frame(spark, rows).write.parquet(f"{folder}/web_events.parquet")
+    return folder
+
+
+def test_session_tables_need_no_stored_events(spark, export):
+    direct, stored = (Workload(spark, export, start="20240101", end="20240131", reuse=False) for _ in range(2))
+    marked = direct.session_events
+    assert "events_base" not in direct.store.newest
+    stored.events_base
+    assert_same(marked, spark_rows(stored.session_events))
+    assert sorted((r.event_timestamp, r.is_model_event) for r in marked.where("user_pseudo_id = 'u1'").collect()) == [
+        (T0 + 1_000_000, True), (T0 + 5_000_000, False), (T0 + 9_000_000, False)]
+
+
+def test_events_meet_few_cutoffs_without_a_shuffle(spark, store, export):
+    events = store.write(curated.events_base(spark.read.parquet(f"{export}/web_events.parquet")), "events")
+    cutoffs = store.write(curated.purchase_cutoffs(events), "cutoffs")
+    plan = curated.mark_pre_conversion(events, cutoffs=cutoffs)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_session_tables_join_without_a_shuffle(spark, store):
     rows = [(None if i % 9 == 0 else f"u{i % 50}", i) for i in range(500)]
     a = store.write(spark.createDataFrame(rows, KEYS).withColumn("a", F.lit(1)), "a", SESSION_KEY)
