@@ -103,3 +103,14 @@ def test_training_rows_per_task_are_bounded(spark):
     sizes = [r[0] for r in modeling.spread(rows, 100).groupBy(F.spark_partition_id()).count().select("count").collect()]
     assert sum(sizes) == 2 * n and max(sizes) < 200
     assert modeling.spread(rows, 200) is rows
+
+
+def test_many_category_levels_mean_fewer_rows_per_task(spark, monkeypatch):
+    asked, deal = [], modeling.spread
+    monkeypatch.setattr(modeling, "spread", lambda rows, most=None: asked.append(most) or deal(rows))
+    monkeypatch.setattr(modeling, "VALUES_PER_TASK", 1000, raising=False)
+    rows = spark.range(400).selectExpr("cast(id as string) user_pseudo_id", "id ga_session_id", "cast(id % 7 as double) x", "cast(id % 99 as double) c__idx", "id % 2 y_purchase")
+    settings = modeling.BoostedSettings(max_iter=1, max_depth=1)
+    for categorical in (["c"], []):
+        modeling.fit_boosted(rows, rows, ["x"], categorical, {0: 1.0, 1: 1.0}, settings)
+    assert asked == [10, 1000]  # vectors of 100 numbers and of one
